@@ -33,6 +33,17 @@ _OFFSET = "_rt_offset"
 _TOTAL = "_rt_total"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once with a reliable checkpoint (in the shared folder of
+    ``spark.checkpoint.dir``) and return the written copy, so later branches read it
+    instead of re-running its plan. Persisted first, so the plan runs only once."""
+    shared_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return written
+
+
 def global_running_total(
     df: DataFrame,
     order_cols: list[str],
@@ -57,14 +68,11 @@ def global_running_total(
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     in_slice = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if slice_col is None:
-        shared_root(spark)
         source = df.withColumn(_WEIGHT, weight_col).persist(StorageLevel.MEMORY_AND_DISK)
         ranged = source.repartitionByRange(buckets or shuffle_partitions(spark), *order).withColumn(
             _BUCKET, F.spark_partition_id()
         )
-        computed = ranged.withColumn(_LOCAL, F.sum(_WEIGHT).over(in_slice)).persist(StorageLevel.MEMORY_AND_DISK)
-        local = computed.checkpoint(eager=True)
-        computed.unpersist()
+        local = materialize(ranged.withColumn(_LOCAL, F.sum(_WEIGHT).over(in_slice)))
         source.unpersist()
     else:
         local = df.withColumn(_WEIGHT, weight_col).withColumn(_BUCKET, F.col(slice_col)).withColumn(
@@ -166,15 +174,71 @@ def quantile_group(
     cut values coincide. With ``reverse`` the order is flipped against the largest group
     present: ``max_group + 1 - group``. Null values get a null group.
     """
-    cuts = quantile_cuts(df, value_col, groups)
-    below = global_running_total(cuts, [value_col], "_qc_is_cut", "_qc_cuts_through", slice_col="_qc_slice")
-    table = below.select(
-        value_col,
-        (F.lit(1) + F.col("_qc_cuts_through") - F.col("_qc_is_cut")).cast("int").alias(out),
-    )
-    if reverse:
-        top = table.agg(F.max(out).alias("_qg_max"))
-        table = table.crossJoin(F.broadcast(top)).select(
-            value_col, (F.col("_qg_max") + 1 - F.col(out)).cast("int").alias(out)
+    return quantile_groups(df, [(value_col, groups, out, reverse)])
+
+
+def quantile_groups(df: DataFrame, specs: list[tuple[str, int, str, bool]]) -> DataFrame:
+    """Several tie-aware quantile groupings, ``(value_col, groups, out, reverse)`` each,
+    computed in one ranking pass.
+
+    The distinct values of every measure are stacked as ``(measure, value)`` rows, each
+    measure keeping its exact type in a column of its own, and ranked once in the order
+    (measure, value). Running counts restart per measure by subtracting the counts of
+    the measures before it (a table with one row per measure).
+    """
+    m = len(specs)
+    df = materialize(df)
+    value_cols = [f"_qv{i}" for i in range(m)]
+    types = [df.schema[col].dataType for col, _, _, _ in specs]
+    parts = []
+    for i, (col, _, _, _) in enumerate(specs):
+        counted = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_qc_count"))
+        parts.append(
+            counted.select(
+                F.lit(i).alias("_qm"),
+                *[(F.col(col) if j == i else F.lit(None).cast(types[j])).alias(value_cols[j]) for j in range(m)],
+                "_qc_count",
+            )
         )
-    return df.join(table, on=value_col, how="left")
+    values = parts[0]
+    for part in parts[1:]:
+        values = values.unionByName(part)
+    order = ["_qm", *value_cols]
+
+    def per_measure_offsets(frame: DataFrame, weight: str, prefix: str) -> DataFrame:
+        # one row per measure: bounded by len(specs)
+        totals = frame.groupBy("_qm").agg(F.sum(weight).alias(f"{prefix}_n"))
+        before = Window.orderBy("_qm").rowsBetween(Window.unboundedPreceding, -1)
+        return totals.select("_qm", f"{prefix}_n", F.coalesce(F.sum(f"{prefix}_n").over(before), F.lit(0)).alias(f"{prefix}_before"))
+
+    ranked = global_running_total(values, order, "_qc_count", "_qc_global", keep_slice="_qc_slice")
+    cum = ranked.join(F.broadcast(per_measure_offsets(ranked, "_qc_count", "_qc")), "_qm").withColumn(
+        "_qc_cum", F.col("_qc_global") - F.col("_qc_before")
+    )
+    g = F.element_at(F.array(*[F.lit(int(gr)) for _, gr, _, _ in specs]), F.col("_qm") + 1).cast("long")
+    # Products of counts can pass the long range for large inputs, so the integer
+    # arithmetic runs on decimal(38,0) with exact integral division.
+    big = "decimal(38,0)"
+    with_products = (
+        cum.withColumn("_qc_a", (F.col("_qc_cum") - F.col("_qc_count")).cast(big) * g.cast(big))
+        .withColumn("_qc_b", F.col("_qc_cum").cast(big) * g.cast(big))
+        .withColumn("_qc_nn", F.col("_qc_n").cast(big))
+    )
+    lo = F.expr("_qc_a div _qc_nn") + 1
+    hi = F.least(F.expr("_qc_b div _qc_nn"), g - 1)
+    flagged = with_products.withColumn("_qc_is_cut", F.when(hi >= lo, 1).otherwise(0)).select(
+        *order, "_qc_slice", "_qc_is_cut"
+    )
+    through = global_running_total(flagged, order, "_qc_is_cut", "_qc_cuts_global", slice_col="_qc_slice")
+    through = through.join(F.broadcast(per_measure_offsets(flagged, "_qc_is_cut", "_qk")), "_qm")
+    grouped = through.withColumn(
+        "_qg", (F.lit(1) + F.col("_qc_cuts_global") - F.col("_qk_before") - F.col("_qc_is_cut")).cast("int")
+    )
+    top = grouped.groupBy("_qm").agg(F.max("_qg").alias("_qg_max"))
+    grouped = materialize(grouped.join(F.broadcast(top), "_qm"))
+    out_df = df
+    for i, (col, _, out, reverse) in enumerate(specs):
+        group = (F.col("_qg_max") + 1 - F.col("_qg")) if reverse else F.col("_qg")
+        table = grouped.where(F.col("_qm") == i).select(F.col(value_cols[i]).alias(col), group.cast("int").alias(out))
+        out_df = out_df.join(table, on=col, how="left")
+    return out_df

@@ -49,13 +49,19 @@ def most_frequent(df: DataFrame, by: list[str], value: str | Column, out: str) -
 
     Two aggregations with partial (map-side) combining; the second keeps the best
     (count, value) pair with ``min(struct(-count, value))``, so no group is ever
-    gathered in one place and a hot key is reduced before it is shuffled.
+    gathered in one place and a hot key is reduced before it is shuffled. Nulls are
+    dropped only after counting, so no filter is pushed below a shared input and
+    Spark can reuse that input's exchange across the metrics of a job.
     """
     v = value if isinstance(value, Column) else F.col(value)
-    counts = df.select(*by, v.alias("_mf_value")).where(F.col("_mf_value").isNotNull())
-    counts = counts.groupBy(*by, "_mf_value").agg(F.count(F.lit(1)).alias("_mf_n"))
-    best = F.min(F.struct((-F.col("_mf_n")).alias("neg_n"), F.col("_mf_value").alias("v")))
-    return counts.groupBy(*by).agg(best.getField("v").alias(out))
+    counts = df.groupBy(*by, v.alias("_mf_value")).agg(F.count(F.lit(1)).alias("_mf_n"))
+    best = F.min(
+        F.when(
+            F.col("_mf_value").isNotNull(),
+            F.struct((-F.col("_mf_n")).alias("neg_n"), F.col("_mf_value").alias("v")),
+        )
+    )
+    return counts.groupBy(*by).agg(best.getField("v").alias(out)).where(F.col(out).isNotNull())
 
 
 def top_n(df: DataFrame, n: int, order: list[tuple[str, str]], tie_keys: list[str], within: list[str] | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import days_between, percent
-from basketlens.operators.ranking import ntile_global, quantile_group
+from basketlens.operators.ranking import ntile_global, quantile_group, quantile_groups
 from basketlens.plans.customers import CUSTOMER, order_counts
 
 PROFITABILITY_LABELS = ["Very Low", "Low", "Moderate", "High", "Very High"]
@@ -50,9 +50,14 @@ def rfm_measures(lines: DataFrame, as_of: dt.date) -> DataFrame:
 def rfm_scores(lines: DataFrame, as_of: dt.date, groups: int = 5) -> DataFrame:
     """Recency, frequency and revenue scores 1..groups by tie-aware quantile groups;
     recency reversed so recent customers score high; ``rfm_score = 100R + 10F + M``."""
-    scored = quantile_group(rfm_measures(lines, as_of), "recency_days", groups, "recency_score", reverse=True)
-    scored = quantile_group(scored, "frequency", groups, "frequency_score")
-    scored = quantile_group(scored, "_monetary", groups, "revenue_score")
+    scored = quantile_groups(
+        rfm_measures(lines, as_of),
+        [
+            ("recency_days", groups, "recency_score", True),
+            ("frequency", groups, "frequency_score", False),
+            ("_monetary", groups, "revenue_score", False),
+        ],
+    )
     return scored.select(
         CUSTOMER,
         "recency_days",
