@@ -29,6 +29,20 @@ def lines_of(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None
     return distinct_lines(read_order_lines(spark, tables_dir), list(columns) if columns else None)
 
 
+def written_lines(spark: SparkSession, tables_dir: str, columns: Sequence[str], job: str) -> DataFrame:
+    """Distinct order lines written once as Parquet to a fresh folder below the shared
+    folder, and read back.
+
+    For jobs that derive many aggregates from the same lines: each aggregate then
+    reads only its columns of one deduplicated columnar table, instead of each
+    re-reading the raw export and re-shuffling it for the dedupe. The write also cuts
+    the lineage, so a lost executor re-reads the table rather than re-running the dedupe.
+    """
+    path = new_output_dir(spark, f"{job}_lines")
+    quality.write_table(lines_of(spark, tables_dir, columns), path)
+    return spark.read.parquet(path)
+
+
 BASIC = ["customer_id", "customer_name", "segment", "order_id", "order_date", "product_name", "sales", "profit", "quantity"]
 ORDER = ["customer_id", "order_id", "order_date"]
 
@@ -164,8 +178,9 @@ def base_location_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_customer_360(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The profile as a lazy plan (not written)."""
-    lines = lines_of(spark, tables_dir, profile360.PROFILE_LINE_COLUMNS)
+    """The profile as a plan over the written distinct lines (the profile itself is
+    not written)."""
+    lines = written_lines(spark, tables_dir, profile360.PROFILE_LINE_COLUMNS, "customer_360")
     return profile360.customer_360(lines, read_table(spark, tables_dir, "rfm_code_segments"), as_of)
 
 
@@ -178,7 +193,8 @@ def customer_360(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, o
 
 
 def customer_360_sql(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return profile360.customer_360_sql(lines_of(spark, tables_dir, profile360.PROFILE_LINE_COLUMNS), as_of)
+    lines = written_lines(spark, tables_dir, profile360.PROFILE_LINE_COLUMNS, "customer_360_sql")
+    return profile360.customer_360_sql(lines, as_of)
 
 
 def customer_360_csv_export(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None) -> DataFrame:
@@ -290,7 +306,7 @@ def database_report_run(spark: SparkSession, tables_dir: str, as_of: dt.date = A
     table): growth, churn, retention, lifetime value, margin, discount use, high-priced
     orders, shopper types and the order shares.
     """
-    lines = lines_of(spark, tables_dir, profile360.PROFILE_LINE_COLUMNS)
+    lines = written_lines(spark, tables_dir, profile360.PROFILE_LINE_COLUMNS, "database_report")
     frames = {
         "yearly_sales_growth": reports.yearly_sales_growth(lines, GROWTH_YEARS),
         "churn_rate": reports.churn_rate(lines, CHURN_CUTOFF),
@@ -449,15 +465,25 @@ def late_arrivals_by_load_day(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- corrections
 
 
+def lines_by_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct full order lines, hash-partitioned by ``row_id``.
+
+    The dedupe runs on that partitioning (copies share their row_id), so a later join
+    on ``row_id`` reuses it instead of shuffling the lines a second time. Row ids are
+    unique but for copies, so the partitions stay even whatever the customer skew.
+    """
+    return distinct_lines(read_order_lines(spark, tables_dir).repartition("row_id"))
+
+
 def current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revisions.apply_line_revisions(lines_of(spark, tables_dir), read_line_revisions(spark, tables_dir))
+    return revisions.apply_line_revisions(lines_by_row(spark, tables_dir), read_line_revisions(spark, tables_dir))
 
 
 def apply_line_revisions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the current line table and the count of revisions naming unknown lines
     (side output) next to it; return the current lines read back."""
     base = output or new_output_dir(spark, "revisions")
-    lines = lines_of(spark, tables_dir)
+    lines = lines_by_row(spark, tables_dir)
     revs = read_line_revisions(spark, tables_dir)
     quality.write_table(revisions.apply_line_revisions(lines, revs), f"{base}/order_lines_current")
     quality.write_table(revisions.unknown_revisions(lines, revs), f"{base}/unknown_revisions")

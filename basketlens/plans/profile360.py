@@ -5,9 +5,9 @@ joins from the basic metrics (every customer with lines). Components that keep t
 (favourite category, home country, state, city) contribute one row per customer here:
 the tied value smallest in binary order.
 
-The components derive from the same distinct lines. Because the line dedupe is a
-full-row ``distinct`` of one projection, every component reads the same exchange and
-Spark reuses it, so the raw lines are shuffled once for the whole profile.
+The components derive from the same distinct lines. The job writes those lines once
+(``jobs.written_lines``), so the raw export is read and shuffled for the dedupe once
+for the whole profile; each component then reads only its own columns of that table.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar days, ANSI arithmetic, adaptive execution
-# (partition coalescing and skew-join splitting) and no web UI.
+# (partition coalescing and skew-join splitting), no web UI and no console progress bar.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
