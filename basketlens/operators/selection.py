@@ -79,9 +79,11 @@ def top_n(df: DataFrame, n: int, order: list[tuple[str, str]], tie_keys: list[st
 
 
 def attach_total(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate (for example a store-wide total) to every row.
+    """Attach the columns of a one-row aggregate (for example a store-wide total) to
+    every row.
 
-    ``totals`` must be an ungrouped aggregate: exactly one row, so broadcasting it is
-    bounded whatever the size of the data.
+    ``totals`` must be an ungrouped aggregate: exactly one row. Each column becomes a
+    scalar subquery; Spark merges the subqueries over the same plan, runs the aggregate
+    once and hands every task its values, so nothing is joined or shuffled for it.
     """
-    return df.crossJoin(F.broadcast(totals))
+    return df.select("*", *[totals.select(c).scalar().alias(c) for c in totals.columns])

@@ -78,12 +78,13 @@ def ingest(lines: DataFrame, clean_path: str, quarantine_path: str) -> None:
 def validate_geography(lines: DataFrame, geo_areas: DataFrame) -> DataFrame:
     """Lines whose (region, country, state, city) is not a known place.
 
-    ``geo_areas`` is a fixed-size reference table (a few hundred places); it is
-    deduplicated on the four columns and anti-joined, letting Spark broadcast it.
+    ``geo_areas`` is a reference table (a few hundred places); it is deduplicated on
+    the four columns and anti-joined. No broadcast is forced: Spark broadcasts it when
+    its measured size is under the broadcast threshold and shuffles both sides if not.
     """
     places = ["region", "country", "state", "city"]
     known = geo_areas.select(*places).distinct()
-    return lines.join(F.broadcast(known), places, "left_anti").select("row_id", *places)
+    return lines.join(known, places, "left_anti").select("row_id", *places)
 
 
 def validate_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def validate_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     sub_category, product_name) that differs from the catalog."""
     fields = ["category", "sub_category", "product_name"]
     cat = catalog.select("product_id", *[F.col(f).alias(f"_cat_{f}") for f in fields], F.lit(True).alias("_known"))
-    joined = lines.select("row_id", "product_id", *fields).join(F.broadcast(cat), "product_id", "left")
+    joined = lines.select("row_id", "product_id", *fields).join(cat, "product_id", "left")
     entries = [
         F.when(
             F.col("_known").isNull(),

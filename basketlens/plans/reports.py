@@ -46,7 +46,8 @@ def yearly_sales_growth(lines: DataFrame, years: Sequence[int]) -> DataFrame:
 def sales_growth_by_region(lines: DataFrame, years: Sequence[int]) -> DataFrame:
     """Per region present and requested year: sales against the calendar year before."""
     yearly = lines.groupBy("region", F.year("order_date").alias("year")).agg(F.sum("sales").alias("_sales"))
-    grid = lines.select("region").distinct().crossJoin(F.broadcast(_years_frame(lines, years)))
+    wanted = F.array(*[F.lit(int(y)) for y in years])
+    grid = lines.select("region").distinct().select("region", F.explode(wanted).alias("year"))
     cur = yearly.select("region", "year", F.col("_sales").alias("_cur"))
     prev = yearly.select("region", (F.col("year") + 1).alias("year"), F.col("_sales").alias("_prev"))
     joined = grid.join(cur, ["region", "year"], "left").join(prev, ["region", "year"], "left")
@@ -223,12 +224,12 @@ def _priced_lines(lines: DataFrame) -> DataFrame:
 def _high_priced_result(lines: DataFrame, threshold: DataFrame) -> DataFrame:
     """Orders with a line priced above the one-row ``threshold`` (all priced lines when
     it is null), against all orders."""
-    priced = _priced_lines(lines).crossJoin(F.broadcast(threshold))
+    priced = attach_total(_priced_lines(lines), threshold)
     top = priced.where(F.col("_threshold").isNull() | (F.col("unit_price") > F.col("_threshold")))
     high = top.select(CUSTOMER, "order_id").distinct().agg(F.count(F.lit(1)).alias("high_orders"))
     every = lines.select(CUSTOMER, "order_id").distinct().agg(F.count(F.lit(1)).alias("all_orders"))
     share = percent("high_orders", "all_orders")
-    return high.crossJoin(every).select(
+    return attach_total(high, every).select(
         F.col("high_orders").cast("long").alias("high_orders"),
         F.col("all_orders").cast("long").alias("all_orders"),
         share.alias("high_percentage"),
@@ -250,7 +251,7 @@ def high_priced_order_pct(lines: DataFrame, lines_per_group: int = 150) -> DataF
     )
     top_price = priced.agg(F.max("unit_price").alias("_max"))
     threshold = (
-        cuts.crossJoin(F.broadcast(top_price))
+        attach_total(cuts, top_price)
         .where((F.col("_qc_is_cut") == 1) & (F.col("unit_price") < F.col("_max")))
         .agg(F.max("unit_price").alias("_threshold"))
     )
@@ -266,12 +267,13 @@ def approx_high_priced_order_pct(lines: DataFrame, lines_per_group: int = 150, a
     first (one small aggregate), then one approximate-percentile pass finds the cut.
     """
     priced = _priced_lines(lines)
-    stats = priced.agg(F.count(F.lit(1)).alias("n"), F.max("unit_price").alias("mx"))
-    stats = stats.crossJoin(priced).where(F.col("unit_price") == F.col("mx")).groupBy("n").agg(
-        F.count(F.lit(1)).alias("n_max")
+    top_price = priced.agg(F.max("unit_price").alias("mx"))
+    stats = priced.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("unit_price") == top_price.scalar(), F.lit(1))).alias("n_max"),
     )
     row = stats.first()
-    if row is None:
+    if row is None or row["n"] == 0:
         threshold = priced.sparkSession.range(1).select(F.lit(None).cast("decimal(29,15)").alias("_threshold"))
         return _high_priced_result(lines, threshold)
     n, n_max = int(row["n"]), int(row["n_max"])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.columns import days_between, percent
 from basketlens.operators.ranking import ntile_global, quantile_group, quantile_groups
+from basketlens.operators.selection import attach_total
 from basketlens.plans.customers import CUSTOMER, order_counts
 
 PROFITABILITY_LABELS = ["Very Low", "Low", "Moderate", "High", "Very High"]
@@ -75,11 +76,11 @@ def rfm_scores(lines: DataFrame, as_of: dt.date, groups: int = 5) -> DataFrame:
 def rfm_segment(scores: DataFrame, code_segments: DataFrame) -> DataFrame:
     """Look the ``rfm_score`` up in the code table (``rfm_code`` -> ``rfm_segment``).
 
-    The code table has one row per possible code (at most 125 for scores 1..5), so it
-    is broadcast.
+    The code table has one row per possible code (125 for scores 1..5). No broadcast
+    is forced: Spark broadcasts it by its measured size and shuffles it otherwise.
     """
     codes = code_segments.select(F.col("rfm_code").cast("int").alias("rfm_score"), "rfm_segment")
-    return scores.join(F.broadcast(codes), "rfm_score", "left")
+    return scores.join(codes, "rfm_score", "left")
 
 
 def rfm_scores_ntile(lines: DataFrame, as_of: dt.date, tiles: int = 5) -> DataFrame:
@@ -184,7 +185,7 @@ def rfm_segment_summary(lines: DataFrame, code_segments: DataFrame, as_of: dt.da
         F.avg("frequency").alias("mean_frequency"),
     )
     total = segmented.agg(F.count(F.lit(1)).alias("_all"))
-    return per_segment.crossJoin(F.broadcast(total)).select(
+    return attach_total(per_segment, total).select(
         "rfm_segment",
         F.col("customers").cast("long").alias("customers"),
         percent("customers", "_all").alias("share"),

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.functions.columns import is_late
+from basketlens.operators.selection import attach_total
 from basketlens.plans import quality, revisions
 from basketlens.sources.tables import LINE_REVISIONS_SCHEMA, ORDER_LINES_SCHEMA
 
@@ -214,5 +215,5 @@ def daily_sales(spark: SparkSession, partials_path: str, late_after_days: int =
     )
     if closed_only:
         seen = partials.agg(F.max("loaded_at").alias("_seen"))
-        out = out.crossJoin(F.broadcast(seen)).where(is_late("_seen", "order_date", late_after_days)).drop("_seen")
+        out = attach_total(out, seen).where(is_late("_seen", "order_date", late_after_days)).drop("_seen")
     return out
