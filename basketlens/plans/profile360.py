@@ -84,10 +84,7 @@ def customer_360(lines: DataFrame, code_segments: DataFrame, as_of: dt.date) ->
     """The one-row-per-customer profile (lazy plan)."""
     parts = [
         customers.median_days_between_orders(lines),
-        scores.rfm_segment(scores.rfm_scores(lines, as_of), code_segments).select(
-            CUSTOMER, "recency_score", "frequency_score", "revenue_score", "rfm_score", "rfm_segment"
-        ),
-        scores.profitability_group(lines).select(CUSTOMER, "profitability_group"),
+        scores.customer_scores(lines, code_segments, as_of),
         customers.shopper_type(lines).select(CUSTOMER, "shopper_type"),
         preferences.top_spend_category(lines),
         preferences.favorite_category(lines, ties=False),

@@ -149,6 +149,43 @@ def profitability_group(lines: DataFrame, groups: int = 5) -> DataFrame:
     )
 
 
+def customer_scores(lines: DataFrame, code_segments: DataFrame, as_of: dt.date, groups: int = 5) -> DataFrame:
+    """RFM scores and segment together with the profitability group, ranked in one pass.
+
+    The four measures go through one ``quantile_groups`` call, so a job needing both
+    runs one distributed ranking instead of two. Each measure is grouped over the same
+    customers as on its own: the RFM and profitability tables are combined with a
+    null-safe full join on the customer, and a measure's missing values get no group.
+    """
+    rfm = rfm_measures(lines, as_of)
+    profit = customer_profitability(lines).withColumnRenamed(CUSTOMER, "_pc")
+    both = rfm.join(profit, rfm[CUSTOMER].eqNullSafe(profit["_pc"]), "full").select(
+        F.coalesce(F.col(CUSTOMER), F.col("_pc")).alias(CUSTOMER), "recency_days", "frequency", "_monetary", "_profitability"
+    )
+    scored = quantile_groups(
+        both,
+        [
+            ("recency_days", groups, "recency_score", True),
+            ("frequency", groups, "frequency_score", False),
+            ("_monetary", groups, "revenue_score", False),
+            ("_profitability", groups, "_profit_group", False),
+        ],
+    )
+    scored = scored.select(
+        CUSTOMER,
+        "recency_score",
+        "frequency_score",
+        "revenue_score",
+        (F.col("recency_score") * 100 + F.col("frequency_score") * 10 + F.col("revenue_score"))
+        .cast("int")
+        .alias("rfm_score"),
+        _profitability_labels("_profit_group").alias("profitability_group"),
+    )
+    return rfm_segment(scored, code_segments).select(
+        CUSTOMER, "recency_score", "frequency_score", "revenue_score", "rfm_score", "rfm_segment", "profitability_group"
+    )
+
+
 def profitability_group_ntile(lines: DataFrame, tiles: int = 5) -> DataFrame:
     """The warehouse-SQL level: mean line profit per customer in equal-count tiles."""
     avg_profit = lines.groupBy(CUSTOMER).agg(F.avg("profit").alias("_avg"))

@@ -5,6 +5,7 @@ import datetime as dt
 import glob
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketlens import jobs
@@ -24,6 +25,7 @@ def test_profile_one_row_and_components(spark, data_root):
         customers.customer_basic_metrics(lines, jobs.AS_OF),
         customers.median_days_between_orders(lines),
         scores.rfm_segment(scores.rfm_scores(lines, jobs.AS_OF), read_table(spark, sf, "rfm_code_segments")),
+        scores.profitability_group(lines),
         customers.shopper_type(lines),
         preferences.top_spend_category(lines),
         customers.avg_shipping_hours(lines),
@@ -37,6 +39,22 @@ def test_profile_one_row_and_components(spark, data_root):
     profile.unpersist()
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_scores_in_one_pass_equal_separate_scores(spark, data_root, dataset):
+    tables = f"{data_root}/{dataset}"
+    lines = jobs.lines_of(spark, tables, profile360.PROFILE_LINE_COLUMNS)
+    codes = read_table(spark, tables, "rfm_code_segments")
+    together = scores.customer_scores(lines, codes, jobs.AS_OF)
+    rfm = scores.rfm_segment(scores.rfm_scores(lines, jobs.AS_OF), codes).select(
+        "customer_id", "recency_score", "frequency_score", "revenue_score", "rfm_score", "rfm_segment"
+    )
+    separate = rfm.join(scores.profitability_group(lines).select("customer_id", "profitability_group"), "customer_id", "full")
+    cols = together.columns
+    assert together.count() == separate.count()
+    assert together.exceptAll(separate.select(*cols)).count() == 0
+    assert separate.select(*cols).exceptAll(together).count() == 0
+
+
 def test_csv_round_trip_keeps_awkward_names(spark):
     # made-up names with a comma, quotes and non-ASCII letters
     rows = [
