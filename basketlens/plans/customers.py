@@ -40,6 +40,44 @@ def customer_name(lines: DataFrame, out: str = "customer_name") -> DataFrame:
     return most_frequent(lines, [CUSTOMER], trim_blanks("customer_name"), out)
 
 
+def _most_frequent_in_set(flag: str, value: str, out: str) -> F.Column:
+    """The non-null ``value`` counted most often among the rows of one grouping set
+    (``flag`` = 0 on its rows), ties to the smallest; null when there is none."""
+    best = F.min(
+        F.when(
+            (F.col(flag) == 0) & F.col(value).isNotNull(),
+            F.struct((-F.col("_n")).alias("neg_n"), F.col(value).alias("v")),
+        )
+    )
+    return best.getField("v").alias(out)
+
+
+def customer_keys(lines: DataFrame) -> DataFrame:
+    """Per customer, from one shuffle: distinct orders (``total_transactions``), distinct
+    non-null product names (``_names``) and the most frequent trimmed name and segment.
+
+    One grouping-sets aggregate counts the (customer, order), (customer, product name),
+    (customer, name) and (customer, segment) groups together; a second aggregate per
+    customer reads each set by its grouping flag. Both aggregate partially before they
+    shuffle, so a customer with a large share of the orders is reduced map-side.
+    """
+    keyed = lines.select(CUSTOMER, "order_id", "product_name", trim_blanks("customer_name").alias("_name"), "segment")
+    sets = [[CUSTOMER, "order_id"], [CUSTOMER, "product_name"], [CUSTOMER, "_name"], [CUSTOMER, "segment"]]
+    counts = keyed.groupingSets(sets, CUSTOMER, "order_id", "product_name", "_name", "segment").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.grouping("order_id").alias("_g_order"),
+        F.grouping("product_name").alias("_g_product"),
+        F.grouping("_name").alias("_g_name"),
+        F.grouping("segment").alias("_g_segment"),
+    )
+    return counts.groupBy(CUSTOMER).agg(
+        F.count(F.when(F.col("_g_order") == 0, F.lit(1))).alias("total_transactions"),
+        F.count(F.when((F.col("_g_product") == 0) & F.col("product_name").isNotNull(), F.lit(1))).alias("_names"),
+        _most_frequent_in_set("_g_name", "_name", "customer_name"),
+        _most_frequent_in_set("_g_segment", "segment", "customer_segment"),
+    )
+
+
 def customer_basic_metrics(lines: DataFrame, as_of: dt.date) -> DataFrame:
     """Revenue, profit, orders, order and unit averages, first/last order dates and
     days since the last order."""
@@ -50,15 +88,7 @@ def customer_basic_metrics(lines: DataFrame, as_of: dt.date) -> DataFrame:
         F.min("order_date").alias("date_first_transaction"),
         F.max("order_date").alias("date_last_transaction"),
     )
-    names = lines.select(CUSTOMER, "product_name").distinct().groupBy(CUSTOMER).agg(
-        F.count("product_name").alias("_names")
-    )
-    joined = (
-        totals.join(order_counts(lines, "total_transactions"), CUSTOMER)
-        .join(names, CUSTOMER, "left")
-        .join(customer_name(lines), CUSTOMER, "left")
-        .join(customer_segment(lines), CUSTOMER, "left")
-    )
+    joined = totals.join(customer_keys(lines), CUSTOMER)
     revenue = F.col("_revenue").cast("double")
     profit = F.col("_profit").cast("double")
     return joined.select(
