@@ -113,18 +113,27 @@ def customer_basic_metrics(lines: DataFrame, as_of: dt.date) -> DataFrame:
 
 def customer_dimension(lines: DataFrame) -> DataFrame:
     """One clean row per customer: most used name and segment, name variants, first
-    and last order dates."""
+    and last order dates. Names, trimmed names and segments are counted in one
+    grouping-sets aggregate, read per set by the second aggregate."""
     totals = lines.groupBy(CUSTOMER).agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    variants = lines.select(CUSTOMER, "customer_name").distinct().groupBy(CUSTOMER).agg(
-        F.count("customer_name").alias("name_variants")
+    keyed = lines.select(CUSTOMER, "customer_name", trim_blanks("customer_name").alias("_name"), "segment")
+    sets = [[CUSTOMER, "customer_name"], [CUSTOMER, "_name"], [CUSTOMER, "segment"]]
+    counts = keyed.groupingSets(sets, CUSTOMER, "customer_name", "_name", "segment").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.grouping("customer_name").alias("_g_raw"),
+        F.grouping("_name").alias("_g_name"),
+        F.grouping("segment").alias("_g_segment"),
+    )
+    names = counts.groupBy(CUSTOMER).agg(
+        F.count(F.when((F.col("_g_raw") == 0) & F.col("customer_name").isNotNull(), F.lit(1))).alias("name_variants"),
+        _most_frequent_in_set("_g_name", "_name", "customer_name"),
+        _most_frequent_in_set("_g_segment", "segment", "customer_segment"),
     )
     return (
-        totals.join(variants, CUSTOMER)
-        .join(customer_name(lines), CUSTOMER, "left")
-        .join(customer_segment(lines), CUSTOMER, "left")
+        totals.join(names, CUSTOMER)
         .select(
             CUSTOMER,
             "customer_name",
