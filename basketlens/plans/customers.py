@@ -175,7 +175,8 @@ def median_gap_days(lines: DataFrame) -> DataFrame:
             )
         ).alias("_g"),
     ).select(CUSTOMER, F.col("_g.gap").alias("gap"), F.col("_g.w").alias("w"))
-    weights = gap_weights.where(F.col("w") > 0).groupBy(CUSTOMER, "gap").agg(F.sum("w").alias("w"))
+    # zero-weight rows are kept so every customer has a row; they never hold a median
+    weights = gap_weights.groupBy(CUSTOMER, "gap").agg(F.sum("w").alias("w"))
     running = Window.partitionBy(CUSTOMER).orderBy("gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     weights = weights.withColumn("_cum", F.sum("w").over(running)).withColumn(
         "_total", F.sum("w").over(Window.partitionBy(CUSTOMER))
@@ -183,14 +184,12 @@ def median_gap_days(lines: DataFrame) -> DataFrame:
     # 0-based positions of the two middle gaps among _total sorted gaps
     lo_pos = F.floor((F.col("_total") - 1) / 2)
     hi_pos = F.floor(F.col("_total") / 2)
+    weighted = F.col("w") > 0
     medians = weights.groupBy(CUSTOMER).agg(
-        F.min(F.when(F.col("_cum") > lo_pos, F.col("gap"))).alias("_lo"),
-        F.min(F.when(F.col("_cum") > hi_pos, F.col("gap"))).alias("_hi"),
-    )
-    customers = days.select(CUSTOMER).distinct()
-    return customers.join(medians, CUSTOMER, "left").select(
-        CUSTOMER, ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("median_gap")
+        F.min(F.when(weighted & (F.col("_cum") > lo_pos), F.col("gap"))).alias("_lo"),
+        F.min(F.when(weighted & (F.col("_cum") > hi_pos), F.col("gap"))).alias("_hi"),
     )
+    return medians.select(CUSTOMER, ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("median_gap"))
 
 
 def median_days_between_orders(lines: DataFrame) -> DataFrame:
