@@ -30,8 +30,20 @@ def choice_activity(lines: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _distinct_count(lines: DataFrame, keys: list[str], column: str, out: str) -> DataFrame:
-    return lines.select(CUSTOMER, *keys, column).distinct().groupBy(CUSTOMER, *keys).agg(F.count(column).alias(out))
+def _distinct_counts(lines: DataFrame, keys: list[str], counted: dict[str, str]) -> DataFrame:
+    """Per (customer, keys): the number of distinct non-null values of each counted
+    column (``{column: out}``), all from one grouping-sets aggregate."""
+    columns = list(counted)
+    sets = [[CUSTOMER, *keys, c] for c in columns]
+    counts = lines.select(CUSTOMER, *keys, *columns).groupingSets(sets, CUSTOMER, *keys, *columns).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.grouping(c).alias(f"_g_{c}") for c in columns]
+    )
+    return counts.groupBy(CUSTOMER, *keys).agg(
+        *[
+            F.count(F.when((F.col(f"_g_{c}") == 0) & F.col(c).isNotNull(), F.lit(1))).alias(out)
+            for c, out in counted.items()
+        ]
+    )
 
 
 def top_spend_category(lines: DataFrame) -> DataFrame:
@@ -101,10 +113,8 @@ def base_region(lines: DataFrame) -> DataFrame:
 
 def base_country(lines: DataFrame, ties: bool = True) -> DataFrame:
     """Home country: most orders, most units, fewest states, fewest cities, most sales."""
-    activity = (
-        choice_activity(lines, ["country"])
-        .join(_distinct_count(lines, ["country"], "state", "states"), [CUSTOMER, "country"])
-        .join(_distinct_count(lines, ["country"], "city", "cities"), [CUSTOMER, "country"])
+    activity = choice_activity(lines, ["country"]).join(
+        _distinct_counts(lines, ["country"], {"state": "states", "city": "cities"}), [CUSTOMER, "country"]
     )
     best = argmax_cascade(
         activity,
@@ -119,7 +129,7 @@ def base_country(lines: DataFrame, ties: bool = True) -> DataFrame:
 def base_state(lines: DataFrame, ties: bool = True) -> DataFrame:
     """Home state (by state text): most orders, most units, fewest cities, most sales."""
     activity = choice_activity(lines, ["state"]).join(
-        _distinct_count(lines, ["state"], "city", "cities"), [CUSTOMER, "state"]
+        _distinct_counts(lines, ["state"], {"city": "cities"}), [CUSTOMER, "state"]
     )
     best = argmax_cascade(
         activity,
