@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.common import written_once
+
+_LETTERS = "etaoinsrhldcumfg"  # frequent ones, so that most changes of a line show
+
 
 def _segment(length: Column, number: int, count: int) -> tuple[Column, Column]:
     """Start (from 1) and length of a segment when ``length`` characters are split evenly
@@ -79,6 +83,16 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     return F.when(F.abs(longer) <= max_edits, F.getbit(last, longer + max_edits) == 1).otherwise(False)
 
 
+def _letter_counts(line: Column) -> Column:
+    return F.array(*[F.char_length(line) - F.char_length(F.translate(line, letter, "")) for letter in _LETTERS])
+
+
+def maybe_within_edits(a: Column, b: Column, max_edits: int) -> Column:
+    """False only if the letter counts of two lines differ by more than ``max_edits`` edits can
+    bring about: an edit changes at most two counts, by one each."""
+    return sum((F.abs(a[i] - b[i]) for i in range(len(_LETTERS))), F.lit(0)) <= 2 * max_edits
+
+
 def _lines(docs: DataFrame, numbers: DataFrame) -> DataFrame:
     """(doc_id, number, line) for the line ``numbers`` (doc_id, number) of ``docs``."""
     wanted = numbers.groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
@@ -88,6 +102,18 @@ def _lines(docs: DataFrame, numbers: DataFrame) -> DataFrame:
     )
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select("early.*").union(pairs.select("late.*")).distinct()
+
+
+def _beside(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add what ``values`` (place, of) has for both ends of each pair."""
+    for end in ("early", "late"):
+        named = values.select(F.col("place").alias("at"), F.col("of").alias(f"{end}_of"))
+        pairs = pairs.join(named, F.col(end) == F.col("at")).drop("at")
+    return pairs
+
+
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
     """Take out each line that also stands earlier in the corpus (in a document with a smaller
     doc_id, or higher up in the same one), word for word or within ``max_edits`` inserted,
@@ -102,7 +128,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
     docs = docs.select("doc_id", "text")
     line = F.col("line")
     # First places of all different lines, by a 128-bit hash; the text itself stays behind.
-    firsts = (
+    firsts = written_once(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(F.char_length(line) >= min_chars)
         .groupBy(F.unhex(F.md5(line.cast("binary"))).alias("hash"))
@@ -113,21 +139,21 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
     different = _lines(docs, firsts)
     stored = different.select(place.alias("a"), F.explode(F.array(*stored_keys(line, max_edits))).alias("key"))
     sought = different.select(place.alias("b"), F.explode(F.array(*sought_keys(line, max_edits))).alias("key"))
-    pairs = (
+    pairs = written_once(
         stored.join(sought, "key")
         .where("a <> b")
         .select(F.least("a", "b").alias("early"), F.greatest("a", "b").alias("late"))
         .distinct()
     )
-    ends = pairs.select("early.*").union(pairs.select("late.*")).distinct()
-    texts = _lines(docs, ends).select(place.alias("place"), F.encode("line", "UTF-32").alias("line"))
-    alike = (
-        pairs.join(texts.withColumnsRenamed({"place": "early", "line": "early_line"}), "early")
-        .join(texts.withColumnsRenamed({"place": "late", "line": "late_line"}), "late")
-        .where(within_edits(F.col("early_line"), F.col("late_line"), max_edits))
-        .select("late.*")
-        .distinct()
+    counts = _lines(docs, _ends(pairs)).select(place.alias("place"), _letter_counts(line).alias("of"))
+    pairs = written_once(
+        _beside(pairs, counts)
+        .where(maybe_within_edits(F.col("early_of"), F.col("late_of"), max_edits))
+        .select("early", "late")
     )
+    letters = _lines(docs, _ends(pairs)).select(place.alias("place"), F.encode("line", "UTF-32").alias("of"))
+    alike = _beside(pairs, letters).where(within_edits(F.col("early_of"), F.col("late_of"), max_edits))
+    alike = alike.select("late.*").distinct()
     kept = firsts.join(alike, ["doc_id", "number"], "left_anti").groupBy("doc_id").agg(F.collect_set("number").alias("kept"))
     lines = F.split("text", "\n")
     short = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.char_length(F.get("lines", i)) < min_chars)

@@ -18,8 +18,13 @@ GRADES = 4  # 0 is clean, 3 is worst
 _PARTS = bytes(i if i >= 128 or chr(i).isalnum() else 32 for i in range(256))
 
 
+_STEM = 5
+
+
 def words_of(text: bytes) -> set[bytes]:
-    return set(text.lower().translate(_PARTS).split())
+    """The text's words, and the first bytes of longer ones, which the forms of a word share."""
+    words = set(text.lower().translate(_PARTS).split())
+    return words | {word[:_STEM] + b"-" for word in words if len(word) > _STEM}
 
 
 def bucket(word: bytes) -> int:
@@ -45,7 +50,7 @@ class SeverityModel:
         return sigmoid(sum(self.weights[b] for b in met) - self.thresholds)
 
 
-def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int, steps: int = 400, rate: float = 0.3, shrink: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int, steps: int = 1500, rate: float = 0.5, shrink: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and rising thresholds that make the ``grades`` likely, by gradient ascent with
     a step size for each parameter. (rows[i], columns[i]) are the features that are present."""
     weights, cuts = np.zeros(features), np.linspace(0.5, 1.5, GRADES - 1)
@@ -69,22 +74,24 @@ def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, grades: np.ndarra
 def fit(toxic: np.ndarray, found: list[np.ndarray], most_features: int = 4096) -> SeverityModel:
     """Learn from the word buckets of each example and whether it is ``toxic``.
 
-    The features are the buckets whose share of toxic and of clean examples differ by more
-    than chance (four standard errors of the log odds), the clearest first. The labels only
-    tell toxic from clean, so a toxic example's grade comes from how many features speak for toxicity: the
+    The features are the buckets whose odds of being in a toxic example are surely (by three
+    standard errors) over three times, or under a third of, the odds of being in a clean one,
+    the clearest first. The labels only tell toxic from clean, so a toxic example's grade
+    comes from how many features speak for toxicity: the
     lower, middle or upper third of the toxic examples.
     """
     rows, columns = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)
     bad, good = (np.bincount(columns[toxic[rows] == side], minlength=BUCKETS) + 0.5 for side in (True, False))
     rest_bad, rest_good = toxic.sum() + 1 - bad, (~toxic).sum() + 1 - good
-    clear = (np.log(bad / rest_bad) - np.log(good / rest_good)) / np.sqrt(1 / bad + 1 / rest_bad + 1 / good + 1 / rest_good)
-    chosen = np.argsort(-np.abs(clear), kind="stable")[:most_features]
-    chosen = chosen[np.abs(clear[chosen]) > 4]
+    odds = np.log(bad / rest_bad) - np.log(good / rest_good)
+    sure = np.abs(odds) - 3 * np.sqrt(1 / bad + 1 / rest_bad + 1 / good + 1 / rest_good)
+    chosen = np.argsort(-sure, kind="stable")[:most_features]
+    chosen = chosen[sure[chosen] > np.log(3)]
     place = np.full(BUCKETS, -1)
     place[chosen] = np.arange(len(chosen))
     known = place[columns] >= 0
     rows, columns = rows[known], place[columns[known]]
-    speaking = np.bincount(rows[clear[chosen][columns] > 0], minlength=len(found))
+    speaking = np.bincount(rows[odds[chosen][columns] > 0], minlength=len(found))
     thirds = np.quantile(speaking[toxic], [1 / 3, 2 / 3]) if toxic.any() else [0, 0]
     grades = np.where(toxic, 1 + (speaking > thirds[0]) + (speaking > thirds[1]), 0)
     weights, cuts = fit_cumulative_link(rows, columns, grades, len(chosen))
