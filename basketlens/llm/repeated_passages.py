@@ -182,12 +182,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, frequent: int =
     of places from which a prefix is made longer; ``slot_windows`` is about the number of
     windows in a group. A text that another document with a smaller doc_id has, too, only
     repeats and takes no part in the search.
-    A null or empty text has no words; texts shorter than ``window`` stay. Other columns are
-    ignored; an empty table gives no rows.
+    A null or empty text has no words; texts shorter than ``window`` stay. Rows without
+    a doc_id are left out. Other columns are ignored; an empty table gives no rows.
     """
     if window < PREFIX:
         raise ValueError(f"window must be at least {PREFIX}")
-    docs = docs.select("doc_id", "text")
+    # Both joins with the texts below ask for the same rows, so the texts are shuffled once.
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     hashes = written_once(docs.select("doc_id", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("sha")).where("sha IS NOT NULL"))
     firsts = hashes.groupBy("sha").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = hashes.join(firsts, "sha").where("doc_id > first").select("doc_id", F.lit(True).alias("copied"))
