@@ -122,10 +122,11 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
     Returns doc_id, n_lines, n_removed and text, what is left. Lines under ``min_chars``
     characters stay. Lines are judged as given: one stays out even if the earlier line it
     resembles is taken out as well.
-    A null text stays null and has no lines; rows with equal doc_id count as one document.
-    Other columns are ignored; an empty table gives no rows.
+    A null text stays null and has no lines; rows with equal doc_id count as one document,
+    and rows without a doc_id are left out. Other columns are ignored; an empty table gives no rows.
     """
-    docs = docs.select("doc_id", "text")
+    # All joins with the texts below ask for the same rows, so that they share a shuffle.
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     line = F.col("line")
     # First places of all different lines, by a 128-bit hash; the text itself stays behind.
     firsts = written_once(
@@ -137,22 +138,23 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
     )
     place = F.struct("doc_id", "number")
     different = _lines(docs, firsts)
-    stored = different.select(place.alias("a"), F.explode(F.array(*stored_keys(line, max_edits))).alias("key"))
-    sought = different.select(place.alias("b"), F.explode(F.array(*sought_keys(line, max_edits))).alias("key"))
+    length = F.char_length(line)
+    stored = different.select(place.alias("a"), length.alias("length_a"), F.explode(F.array(*stored_keys(line, max_edits))).alias("key"))
+    sought = different.select(place.alias("b"), length.alias("length_b"), F.explode(F.array(*sought_keys(line, max_edits))).alias("key"))
     pairs = written_once(
         stored.join(sought, "key")
-        .where("a <> b")
+        # Lines of equal length would find each other from both sides.
+        .where("length_a < length_b OR a < b")
         .select(F.least("a", "b").alias("early"), F.greatest("a", "b").alias("late"))
         .distinct()
     )
-    counts = _lines(docs, _ends(pairs)).select(place.alias("place"), _letter_counts(line).alias("of"))
-    pairs = written_once(
-        _beside(pairs, counts)
-        .where(maybe_within_edits(F.col("early_of"), F.col("late_of"), max_edits))
-        .select("early", "late")
-    )
-    letters = _lines(docs, _ends(pairs)).select(place.alias("place"), F.encode("line", "UTF-32").alias("of"))
-    alike = _beside(pairs, letters).where(within_edits(F.col("early_of"), F.col("late_of"), max_edits))
+    # The letter counts settle most pairs, before any text is put beside another.
+    texts = _lines(docs, _ends(pairs)).withColumn("place", place)
+    counts = texts.select("place", _letter_counts(line).alias("of"))
+    letters = texts.select("place", F.encode("line", "UTF-32").alias("of"))
+    near = _beside(pairs, counts).where(maybe_within_edits(F.col("early_of"), F.col("late_of"), max_edits))
+    near = near.select("early", "late")
+    alike = _beside(near, letters).where(within_edits(F.col("early_of"), F.col("late_of"), max_edits))
     alike = alike.select("late.*").distinct()
     kept = firsts.join(alike, ["doc_id", "number"], "left_anti").groupBy("doc_id").agg(F.collect_set("number").alias("kept"))
     lines = F.split("text", "\n")
