@@ -3,9 +3,9 @@
 Sources are folders of Parquet files that land over time (read with the declared
 schema). Each job:
 
-* drops re-delivered copies across micro-batches with a watermarked
-  ``dropDuplicates`` on ``(row_id, loaded_at)`` -- a copy carries the same
-  ``loaded_at`` as its original, so state is kept only until the watermark passes;
+* drops re-delivered copies across micro-batches, however late they land: the keys of
+  accepted lines are kept by load day, and a batch is compared with the load days it
+  contains (a copy carries the same ``loaded_at`` as its original);
 * writes each micro-batch with ``foreachBatch`` into its own ``batch=<id>`` folder,
   overwriting that folder. A batch replayed after a restart (same id, same rows)
   replaces its own output, so the sinks are exactly-once together with the
@@ -18,18 +18,31 @@ partials at read time is exact and the stream never rewrites old output.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.functions.columns import is_late
 from basketlens.operators.selection import attach_total
 from basketlens.plans import quality, revisions
 from basketlens.sources.tables import LINE_REVISIONS_SCHEMA, ORDER_LINES_SCHEMA
+from basketlens.sources.versions import read_or_empty
 
 BATCH = "batch"
+NO_LOAD_DAY = dt.date(1970, 1, 1)
+
+ACCEPTED_SCHEMA = T.StructType(
+    [
+        T.StructField("row_id", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("load_day", T.DateType()),
+        T.StructField(BATCH, T.LongType()),
+    ]
+)
 
 
 def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,9 +59,39 @@ def read_revision_stream(spark: SparkSession, landing: str, max_files_per_trigge
     return reader.parquet(landing)
 
 
-def distinct_stream_lines(stream: DataFrame, copy_delay: str = "1 day") -> DataFrame:
-    """Drop re-delivered copies across micro-batches (copies share ``loaded_at``)."""
-    return stream.withWatermark("loaded_at", copy_delay).dropDuplicates(["row_id", "loaded_at"])
+def new_lines(batch: DataFrame, batch_id: int, accepted_path: str) -> DataFrame:
+    """The lines of a micro-batch that no earlier batch had, each once.
+
+    Exact for files that land in any order: there is no watermark behind which a line
+    would be lost. Only the load days found in the batch are read from the accepted keys
+    (their number is bounded by the calendar). Keys of this batch's own earlier attempt
+    are left out, so a replay accepts the same lines again. Lines without a load time
+    share one day of their own.
+    """
+    keyed = batch.dropDuplicates(["row_id", "loaded_at"]).withColumn(
+        "load_day", F.coalesce(F.to_date("loaded_at"), F.lit(NO_LOAD_DAY))
+    )
+    days = [r["load_day"] for r in keyed.select("load_day").distinct().collect()]
+    earlier = read_or_empty(batch.sparkSession, accepted_path, ACCEPTED_SCHEMA).where(
+        F.col("load_day").isin(days) & (F.col(BATCH) < batch_id)
+    )
+    same_line = keyed["row_id"].eqNullSafe(earlier["row_id"]) & keyed["loaded_at"].eqNullSafe(earlier["loaded_at"])
+    return keyed.join(earlier, same_line, "left_anti")
+
+
+def with_new_lines(handler: Callable[[DataFrame, int], None], accepted_path: str) -> Callable[[DataFrame, int], None]:
+    """Call ``handler`` with the new lines of each micro-batch, then record their keys."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = new_lines(batch, batch_id, accepted_path).persist()
+        try:
+            handler(lines.drop("load_day"), batch_id)
+            keys = lines.select("row_id", "loaded_at", "load_day").hint("rebalance", "load_day")
+            keys.write.mode("overwrite").partitionBy("load_day").parquet(f"{accepted_path}/{BATCH}={batch_id}")
+        finally:
+            lines.unpersist()
+
+    return handle
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -64,6 +107,14 @@ def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint
     return writer.start()
 
 
+def run_on_new_lines(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """``run`` with re-delivered copies dropped. The accepted keys live in the checkpoint
+    folder: like the stream's progress they are only valid together with it."""
+    return run(stream, with_new_lines(handler, f"{checkpoint}/accepted_lines"), checkpoint, available_now)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All batch folders of a sink as one table (without the batch column)."""
     reader = spark.read
@@ -86,13 +137,13 @@ def start_ingest(
 ) -> StreamingQuery:
     """Continuous ingestion: distinct lines, invalid ones quarantined with reasons,
     clean ones (with ``order_uid``) appended to the clean line table."""
-    lines = distinct_stream_lines(read_line_stream(spark, landing, max_files_per_trigger))
+    lines = read_line_stream(spark, landing, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(quality.clean_lines(batch), clean_path, batch_id)
         write_batch(quality.quarantine_lines(batch), quarantine_path, batch_id)
 
-    return run(lines, handle, checkpoint, available_now)
+    return run_on_new_lines(lines, handle, checkpoint, available_now)
 
 
 # ---------------------------------------------------------------- corrections
@@ -141,7 +192,7 @@ def start_customer_totals(
 ) -> StreamingQuery:
     """Running per-customer totals: each micro-batch adds its per-(customer, order)
     partial sums; late lines count in full."""
-    lines = distinct_stream_lines(read_line_stream(spark, landing, max_files_per_trigger))
+    lines = read_line_stream(spark, landing, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("customer_id", "order_id").agg(
@@ -152,7 +203,7 @@ def start_customer_totals(
         )
         write_batch(partial, partials_path, batch_id)
 
-    return run(lines, handle, checkpoint, available_now)
+    return run_on_new_lines(lines, handle, checkpoint, available_now)
 
 
 def customer_totals(spark: SparkSession, partials_path: str) -> DataFrame:
@@ -187,7 +238,7 @@ def start_daily_sales(
     ``late_after_days`` days after 00:00 UTC of its order day is late: it goes to the
     side table and never into the day's figures. On-time lines add per-(day, region,
     order) partials, so distinct orders stay exact across batches."""
-    lines = distinct_stream_lines(read_line_stream(spark, landing, max_files_per_trigger))
+    lines = read_line_stream(spark, landing, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         late = is_late("loaded_at", "order_date", late_after_days)
@@ -197,7 +248,7 @@ def start_daily_sales(
         )
         write_batch(partial, partials_path, batch_id)
 
-    return run(lines, handle, checkpoint, available_now)
+    return run_on_new_lines(lines, handle, checkpoint, available_now)
 
 
 def daily_sales(spark: SparkSession, partials_path: str, late_after_days: int = 7, closed_only: bool = False) -> DataFrame:
