@@ -3,8 +3,10 @@
 Each reads the input tables from ``tables_dir`` (Parquet files named after the
 tables), removes re-delivered line copies and runs a plan from ``basketlens.plans``.
 Parameters default to the values the business report uses; pass others to re-run for
-another period. Jobs that write tables put them in a fresh folder below the shared
-folder named by ``spark.checkpoint.dir`` and return the written table read back.
+another period. Jobs that write tables return the written table read back. Given an
+``output`` folder they replace the table of an earlier run there (see
+``basketlens.sources.versions``); without one they use a fresh folder below the shared
+folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlens.plans import customers, preferences, profile360, quality, reports, revisions, scores, shares
 from basketlens.session import new_output_dir
 from basketlens.sources.tables import distinct_lines, read_line_revisions, read_order_lines, read_table
+from basketlens.sources.versions import read_current, replace_table
 
 AS_OF = dt.date(2025, 1, 31)
 CHURN_CUTOFF = dt.date(2024, 1, 1)
@@ -39,7 +42,7 @@ def written_lines(spark: SparkSession, tables_dir: str, columns: Sequence[str],
     the lineage, so a lost executor re-reads the table rather than re-running the dedupe.
     """
     path = new_output_dir(spark, f"{job}_lines")
-    quality.write_table(lines_of(spark, tables_dir, columns), path)
+    lines_of(spark, tables_dir, columns).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -185,11 +188,10 @@ def build_customer_360(spark: SparkSession, tables_dir: str, as_of: dt.date = AS
 
 
 def customer_360(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None) -> DataFrame:
-    """Build the profile, write it as Parquet (replacing an earlier version at
-    ``output``) and return the written table."""
-    path = output or new_output_dir(spark, "customer_360")
-    quality.write_table(build_customer_360(spark, tables_dir, as_of), path)
-    return spark.read.parquet(path)
+    """Build the profile, write it (replacing the earlier version of the table
+    ``output``) and return the written table. Read it later with
+    ``versions.read_current``."""
+    return replace_table(build_customer_360(spark, tables_dir, as_of), output or new_output_dir(spark, "customer_360"))
 
 
 def customer_360_sql(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -208,10 +210,10 @@ def customer_360_csv_export(spark: SparkSession, tables_dir: str, as_of: dt.date
     )
 
 
-def filter_customers_360(spark: SparkSession, tables_dir: str, customer_ids: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """The profile rows of the listed customers (``customer_ids``: one column of ids)."""
-    profile = profile360.filter_customers(build_customer_360(spark, tables_dir, as_of), customer_ids)
-    return profile.select("customer_id", "total_revenue", "total_transactions", "rfm_segment", "shopper_type")
+def filter_customers_360(profile: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """The rows of the written profile for the listed customers (``customer_ids``: one
+    column of ids)."""
+    return profile360.filter_customers(profile, customer_ids).select("customer_id", "total_revenue", "total_transactions", "rfm_segment", "shopper_type")
 
 
 # ---------------------------------------------------------------- reports
@@ -299,24 +301,32 @@ def monthly_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def database_report_run(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def database_report_run(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, profile_table: str | None = None
+) -> DataFrame:
     """The whole business report as one long table ``(report, item, metric, value)``.
 
-    Runs over the distinct lines and over the customer profile (the report's customer
-    table): growth, churn, retention, lifetime value, margin, discount use, high-priced
-    orders, shopper types and the order shares.
+    Lifetime value and shopper types come from the written customer profile
+    ``profile_table`` (built as of ``as_of`` when none is named); growth, churn,
+    retention, margin, discount use, high-priced orders and the order shares from the
+    distinct lines.
     """
     lines = written_lines(spark, tables_dir, profile360.PROFILE_LINE_COLUMNS, "database_report")
+    if profile_table:
+        profile = read_current(spark, profile_table)
+    else:
+        codes = read_table(spark, tables_dir, "rfm_code_segments")
+        profile = replace_table(profile360.customer_360(lines, codes, as_of), new_output_dir(spark, "customer_360"))
     frames = {
         "yearly_sales_growth": reports.yearly_sales_growth(lines, GROWTH_YEARS),
         "churn_rate": reports.churn_rate(lines, CHURN_CUTOFF),
         "ncrr": reports.ncrr(lines, *RETENTION_YEARS),
         "ncrr_strict": reports.ncrr_strict(lines, *RETENTION_YEARS),
-        "clv": reports.clv(lines),
+        "clv": reports.clv_of_profile(profile, lines),
         "profit_margin": reports.profit_margin(lines),
         "avg_discount_per_order": reports.avg_discount_per_order(lines),
         "high_priced_order_pct": reports.high_priced_order_pct(lines),
-        "shopper_type_share": reports.shopper_type_share(lines),
+        "shopper_type_share": reports.shopper_type_share_of(profile),
         "ship_mode_order_share": shares.ship_mode_order_share(lines),
         "segment_order_share": shares.segment_order_share(lines),
         "segment_sales_share": shares.segment_sales_share(lines),
@@ -414,15 +424,13 @@ def ingest_order_lines(spark: SparkSession, tables_dir: str, output: str | None
     """Write the clean line table (and the quarantine table beside it); return the
     clean table read back."""
     base = output or new_output_dir(spark, "ingest")
-    quality.ingest(lines_of(spark, tables_dir), f"{base}/order_lines_clean", f"{base}/order_lines_quarantine")
-    return spark.read.parquet(f"{base}/order_lines_clean")
+    return quality.ingest(lines_of(spark, tables_dir), f"{base}/order_lines_clean", f"{base}/order_lines_quarantine")[0]
 
 
 def quarantine_invalid_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Run the ingestion and return the quarantine table it wrote."""
     base = output or new_output_dir(spark, "ingest")
-    quality.ingest(lines_of(spark, tables_dir), f"{base}/order_lines_clean", f"{base}/order_lines_quarantine")
-    return spark.read.parquet(f"{base}/order_lines_quarantine")
+    return quality.ingest(lines_of(spark, tables_dir), f"{base}/order_lines_clean", f"{base}/order_lines_quarantine")[1]
 
 
 def profile_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -485,9 +493,8 @@ def apply_line_revisions(spark: SparkSession, tables_dir: str, output: str | Non
     base = output or new_output_dir(spark, "revisions")
     lines = lines_by_row(spark, tables_dir)
     revs = read_line_revisions(spark, tables_dir)
-    quality.write_table(revisions.apply_line_revisions(lines, revs), f"{base}/order_lines_current")
-    quality.write_table(revisions.unknown_revisions(lines, revs), f"{base}/unknown_revisions")
-    return spark.read.parquet(f"{base}/order_lines_current")
+    replace_table(revisions.unknown_revisions(lines, revs), f"{base}/unknown_revisions")
+    return replace_table(revisions.apply_line_revisions(lines, revs), f"{base}/order_lines_current")
 
 
 def customer_totals_after_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

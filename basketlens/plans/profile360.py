@@ -80,11 +80,10 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
-def customer_360(lines: DataFrame, code_segments: DataFrame, as_of: dt.date) -> DataFrame:
-    """The one-row-per-customer profile (lazy plan)."""
+def customer_facts(lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """The profile columns that follow from a customer's own lines: all but the scores."""
     parts = [
         customers.median_days_between_orders(lines),
-        scores.customer_scores(lines, code_segments, as_of),
         customers.shopper_type(lines).select(CUSTOMER, "shopper_type"),
         preferences.top_spend_category(lines),
         preferences.favorite_category(lines, ties=False),
@@ -100,7 +99,13 @@ def customer_360(lines: DataFrame, code_segments: DataFrame, as_of: dt.date) ->
     profile = customers.customer_basic_metrics(lines, as_of)
     for part in parts:
         profile = profile.join(part, CUSTOMER, "left")
-    return profile.select(*PROFILE_COLUMNS)
+    return profile
+
+
+def customer_360(lines: DataFrame, code_segments: DataFrame, as_of: dt.date) -> DataFrame:
+    """The one-row-per-customer profile (lazy plan)."""
+    scored = scores.customer_scores(lines, code_segments, as_of)
+    return customer_facts(lines, as_of).join(scored, CUSTOMER, "left").select(*PROFILE_COLUMNS)
 
 
 def customer_360_sql(lines: DataFrame, as_of: dt.date) -> DataFrame:
@@ -147,7 +152,12 @@ def filter_customers(profile: DataFrame, customer_ids: DataFrame) -> DataFrame:
     return profile.join(ids, CUSTOMER, "left_semi")
 
 
-CSV_OPTIONS = {"header": "true", "dateFormat": "M/d/yyyy", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {
+    "header": "true", "dateFormat": "M/d/yyyy", "quote": '"', "escape": '"', "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+# Stands for a quoted empty text while reading, which Spark would else take for a null.
+EMPTY_TEXT = "\u0001"
 
 
 def write_profile_csv(profile: DataFrame, path: str) -> None:
@@ -159,8 +169,12 @@ def write_profile_csv(profile: DataFrame, path: str) -> None:
 
 
 def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the exported profile back with its declared schema."""
-    reader = spark.read.schema(PROFILE_SCHEMA).option("mode", "FAILFAST")
+    """Read the exported profile back with its declared schema. Blanks around a text and
+    the difference between an empty text and a missing one are kept."""
+    reader = spark.read.schema(PROFILE_SCHEMA).option("mode", "FAILFAST").option("emptyValue", EMPTY_TEXT)
     for key, value in CSV_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.csv(path)
+    texts = {f.name for f in PROFILE_SCHEMA if isinstance(f.dataType, T.StringType)}
+    return reader.csv(path).select(
+        *[F.when(F.col(c) == EMPTY_TEXT, F.lit("")).otherwise(F.col(c)).alias(c) if c in texts else F.col(c) for c in PROFILE_COLUMNS]
+    )

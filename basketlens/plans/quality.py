@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.columns import is_late, order_uid, utc_day
 from basketlens.sources.tables import ORDER_LINES_SCHEMA
+from basketlens.sources.versions import replace_table
 
 def invalid_rules() -> list[tuple[str, F.Column]]:
     """Validation rules of a line: (reason, condition that breaks it)."""
@@ -58,21 +59,13 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write Parquet, replacing what an earlier run left at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def ingest(lines: DataFrame, clean_table: str, quarantine_table: str) -> tuple[DataFrame, DataFrame]:
+    """Write the clean line table and the quarantine table and return both.
 
-
-def ingest(lines: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the clean line table and the quarantine table next to it.
-
-    Rerunning over the same input replaces both with identical content.
+    Rerunning over the same input replaces both with identical content; a run that fails
+    leaves the earlier tables readable.
     """
-    write_table(clean_lines(lines), clean_path)
-    write_table(quarantine_lines(lines), quarantine_path)
+    return replace_table(clean_lines(lines), clean_table), replace_table(quarantine_lines(lines), quarantine_table)
 
 
 def validate_geography(lines: DataFrame, geo_areas: DataFrame) -> DataFrame:

@@ -153,17 +153,9 @@ def customer_lifetime_inputs(lines: DataFrame) -> DataFrame:
         F.sum("sales").alias("_sales"), F.min("order_date").alias("_first"), F.max("order_date").alias("_last")
     )
     orders = lines.select(CUSTOMER, "order_id").distinct().groupBy(CUSTOMER).agg(F.count(F.lit(1)).alias("transactions"))
-    per_year = (
-        lines.select(CUSTOMER, F.year("order_date").alias("_y"), "order_id")
-        .distinct()
-        .groupBy(CUSTOMER, "_y")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(CUSTOMER)
-        .agg(F.avg("_n").alias("opy"))
-    )
     return (
         totals.join(orders, CUSTOMER)
-        .join(per_year, CUSTOMER)
+        .join(_orders_per_active_year(lines), CUSTOMER)
         .select(
             CUSTOMER,
             "transactions",
@@ -174,6 +166,17 @@ def customer_lifetime_inputs(lines: DataFrame) -> DataFrame:
     )
 
 
+def _orders_per_active_year(lines: DataFrame) -> DataFrame:
+    return (
+        lines.select(CUSTOMER, F.year("order_date").alias("_y"), "order_id")
+        .distinct()
+        .groupBy(CUSTOMER, "_y")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(CUSTOMER)
+        .agg(F.avg("_n").alias("opy"))
+    )
+
+
 def _clv_columns() -> list[Column]:
     return [
         F.avg("transactions").alias("_t"),
@@ -202,6 +205,18 @@ def clv(lines: DataFrame) -> DataFrame:
     return customer_lifetime_inputs(lines).agg(*_clv_columns()).select(*_clv_select([]))
 
 
+def clv_of_profile(profile: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lifetime value from the written customer profile; only the orders per active year
+    come from the lines."""
+    inputs = profile.select(
+        CUSTOMER,
+        F.col("total_transactions").alias("transactions"),
+        F.col("average_order_value").alias("aov"),
+        days_between("date_first_transaction", "date_last_transaction").alias("lifespan"),
+    ).join(_orders_per_active_year(lines), CUSTOMER)
+    return inputs.agg(*_clv_columns()).select(*_clv_select([]))
+
+
 def clv_by_segment(lines: DataFrame) -> DataFrame:
     """Lifetime value computed within each customer segment."""
     inputs = customer_lifetime_inputs(lines).join(customer_segment(lines), CUSTOMER)
@@ -263,8 +278,10 @@ def approx_high_priced_order_pct(lines: DataFrame, lines_per_group: int = 150, a
 
     The largest cut below the maximum is ``cut_J`` with
     ``J = min(g - 1, floor(g * (n - n_max) / n))`` (``n_max`` lines at the maximum
-    price). Its rank fraction ``J / g`` is a query constant, so the three counts are read
-    first (one small aggregate), then one approximate-percentile pass finds the cut.
+    price). Its rank is a query constant, so the counts are read first (one small
+    aggregate), then one approximate-percentile pass finds the cut. That pass sees only
+    the lines below the maximum: an estimate can then never land on the maximum itself,
+    above which there is no line.
     """
     priced = _priced_lines(lines)
     top_price = priced.agg(F.max("unit_price").alias("mx"))
@@ -274,22 +291,27 @@ def approx_high_priced_order_pct(lines: DataFrame, lines_per_group: int = 150, a
     )
     row = stats.first()
     if row is None or row["n"] == 0:
-        threshold = priced.sparkSession.range(1).select(F.lit(None).cast("decimal(29,15)").alias("_threshold"))
-        return _high_priced_result(lines, threshold)
+        threshold = priced.sparkSession.range(1).select(F.lit(None).cast("double").alias("_threshold"))
+        return _high_priced_result(lines, threshold).select("high_percentage", "remaining_percentage")
     n, n_max = int(row["n"]), int(row["n_max"])
     g = max(1, n // lines_per_group)
     j = min(g - 1, (g * (n - n_max)) // n)
     if j < 1:
         threshold = priced.sparkSession.range(1).select(F.lit(None).cast("double").alias("_threshold"))
     else:
-        threshold = priced.agg(
-            F.percentile_approx(F.col("unit_price").cast("double"), j / g, accuracy).alias("_threshold")
+        rank = min(1.0, (j / g) * n / (n - n_max))
+        threshold = priced.where(F.col("unit_price") < top_price.scalar()).agg(
+            F.percentile_approx(as_double("unit_price"), rank, accuracy).alias("_threshold")
         )
     return _high_priced_result(lines, threshold).select("high_percentage", "remaining_percentage")
 
 
 def shopper_type_share(lines: DataFrame) -> DataFrame:
-    types = shopper_type_columns(lines)
+    return shopper_type_share_of(shopper_type_columns(lines))
+
+
+def shopper_type_share_of(types: DataFrame) -> DataFrame:
+    """Customers per ``shopper_type`` of a table with one row per customer."""
     counts = types.groupBy("shopper_type").agg(F.count(F.lit(1)).alias("customers"))
     total = types.agg(F.count(F.lit(1)).alias("_all"))
     return attach_total(counts, total).select(
@@ -313,7 +335,7 @@ def avg_discount_per_order(lines: DataFrame) -> DataFrame:
     """Mean over customers of (mean over the customer's orders of the summed line
     discounts) x 100, and 100 minus it."""
     per_order = lines.groupBy(CUSTOMER, "order_id").agg(F.sum("discount").alias("_d"))
-    per_customer = per_order.groupBy(CUSTOMER).agg(F.avg("_d").alias("_cd"))
+    per_customer = per_order.groupBy(CUSTOMER).agg(F.avg(as_double("_d")).alias("_cd"))
     mean = per_customer.agg(F.avg("_cd").alias("_m"))
     pct = as_double("_m") * F.lit(100.0)
     return mean.select(pct.alias("discount_shopping_percentage"), (F.lit(100.0) - pct).alias("regular_shopping_percentage"))
@@ -390,12 +412,19 @@ def monthly_sales_by_category(lines: DataFrame) -> DataFrame:
     )
 
 
-def report_metrics(frames: dict[str, DataFrame]) -> DataFrame:
+def report_metrics(frames: dict[str, DataFrame], label_columns: tuple[str, ...] = ("year",)) -> DataFrame:
     """Stack one-row and small report frames into one long table
-    ``(report, item, metric, value)`` with every numeric column as a double."""
+    ``(report, item, metric, value)`` with every measure as a double.
+
+    ``item`` names what the value belongs to: the text columns of a report and those of
+    ``label_columns``, which are numbers but label the row.
+    """
     parts = []
     for report, df in frames.items():
-        numeric = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "long", "integer", "decimal")]
+        numeric = [
+            f.name for f in df.schema.fields
+            if f.dataType.typeName() in ("double", "long", "integer", "decimal") and f.name not in label_columns
+        ]
         labels = [f.name for f in df.schema.fields if f.name not in numeric]
         item = F.concat_ws(" | ", *[F.col(c).cast("string") for c in labels]) if labels else F.lit("")
         stacked = df.select(

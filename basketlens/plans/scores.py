@@ -33,14 +33,19 @@ NTILE_RECENCY_SEGMENTS = {
 }
 
 
-def rfm_measures(lines: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per customer: recency_days (days from the last order to ``as_of``), frequency
-    (orders) and the exact revenue sum ``_monetary``."""
+def _rfm_totals(lines: DataFrame) -> DataFrame:
+    """Per customer: last order date, orders and the exact revenue sum."""
     totals = lines.groupBy(CUSTOMER).agg(
         F.max("order_date").alias("_last"),
         F.sum("sales").alias("_monetary"),
     )
-    return totals.join(order_counts(lines, "frequency"), CUSTOMER).select(
+    return totals.join(order_counts(lines, "frequency"), CUSTOMER)
+
+
+def rfm_measures(lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per customer: recency_days (days from the last order to ``as_of``), frequency
+    (orders) and the exact revenue sum ``_monetary``."""
+    return _rfm_totals(lines).select(
         CUSTOMER,
         days_between("_last", F.lit(as_of)).alias("recency_days"),
         F.col("frequency").cast("long").alias("frequency"),
@@ -149,21 +154,33 @@ def profitability_group(lines: DataFrame, groups: int = 5) -> DataFrame:
     )
 
 
-def customer_scores(lines: DataFrame, code_segments: DataFrame, as_of: dt.date, groups: int = 5) -> DataFrame:
-    """RFM scores and segment together with the profitability group, ranked in one pass.
+def score_inputs(lines: DataFrame) -> DataFrame:
+    """Per customer, what its scores are ranked on: last order date, orders, exact revenue
+    and per-unit profit. None of it depends on the report date or on other customers.
 
-    The four measures go through one ``quantile_groups`` call, so a job needing both
-    runs one distributed ranking instead of two. Each measure is grouped over the same
-    customers as on its own: the RFM and profitability tables are combined with a
-    null-safe full join on the customer, and a measure's missing values get no group.
+    The RFM and profitability tables are combined with a null-safe full join on the
+    customer, so each measure covers the same customers as on its own.
     """
-    rfm = rfm_measures(lines, as_of)
+    rfm = _rfm_totals(lines)
     profit = customer_profitability(lines).withColumnRenamed(CUSTOMER, "_pc")
-    both = rfm.join(profit, rfm[CUSTOMER].eqNullSafe(profit["_pc"]), "full").select(
-        F.coalesce(F.col(CUSTOMER), F.col("_pc")).alias(CUSTOMER), "recency_days", "frequency", "_monetary", "_profitability"
+    return rfm.join(profit, rfm[CUSTOMER].eqNullSafe(profit["_pc"]), "full").select(
+        F.coalesce(F.col(CUSTOMER), F.col("_pc")).alias(CUSTOMER), "_last", "frequency", "_monetary", "_profitability"
     )
+
+
+def customer_scores(lines: DataFrame, code_segments: DataFrame, as_of: dt.date, groups: int = 5) -> DataFrame:
+    """RFM scores and segment together with the profitability group."""
+    return score_customers(score_inputs(lines), code_segments, as_of, groups)
+
+
+def score_customers(inputs: DataFrame, code_segments: DataFrame, as_of: dt.date, groups: int = 5) -> DataFrame:
+    """Scores of all customers from their ``score_inputs``, ranked in one pass.
+
+    The four measures go through one ``quantile_groups`` call, so a job needing both
+    runs one distributed ranking instead of two. A measure's missing values get no group.
+    """
     scored = quantile_groups(
-        both,
+        inputs.withColumn("recency_days", days_between("_last", F.lit(as_of))),
         [
             ("recency_days", groups, "recency_score", True),
             ("frequency", groups, "frequency_score", False),

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens import jobs
+from basketlens.plans import reports
+
+from .fixtures import D, frame, line
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +52,20 @@ def test_approx_high_priced_within_one_point(spark, sf):
     assert abs(est["high_percentage"] + est["remaining_percentage"] - 100.0) < 1e-9
 
 
+def test_approx_high_priced_with_many_lines_at_the_top_price(spark):
+    # made-up lines: 600 of 1000 share the highest price
+    rows = [line(i, i, f"O{i}", D(2024, 1, 1), sales="99" if i < 600 else str(1 + i % 50)) for i in range(1000)]
+    lines = frame(spark, rows)
+    est = reports.approx_high_priced_order_pct(lines).first()
+    exact = reports.high_priced_order_pct(lines).first()
+    assert est["high_percentage"] >= 60 and abs(est["high_percentage"] - exact["high_percentage"]) <= 1.0
+
+
+def test_approx_high_priced_without_prices(spark):
+    unpriced = frame(spark, [line(1, 1, "A", D(2024, 1, 1), quantity=0)])
+    assert reports.approx_high_priced_order_pct(unpriced).columns == ["high_percentage", "remaining_percentage"]
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -63,7 +80,5 @@ def test_tiles_do_not_gather_customers_in_one_partition(spark, sf):
 
 def test_scan_reads_only_needed_columns(spark, sf):
     df = jobs.top_regions_by_orders(spark, sf)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<order_id:string,customer_id:bigint,region:string>" in plan or "region" in plan
     scan = [line for line in df._jdf.queryExecution().toString().split("\n") if "FileScan parquet" in line]
     assert scan and all("product_name" not in s and "loaded_at" not in s for s in scan)

@@ -61,6 +61,7 @@ def test_csv_round_trip_keeps_awkward_names(spark):
         line(1, 1, "A", D(2024, 3, 7), name='Smith, "Jr" & Søn'),
         line(2, 2, "B", D(2023, 11, 25), name="Łukasz Ñandú"),
         line(3, 2, "C", D(2024, 1, 2), name="Łukasz Ñandú"),
+        line(4, 3, "D", D(2024, 1, 2), city=" X ", state=""),
     ]
     codes = spark.createDataFrame([(c, "Seg") for c in range(111, 556)], "rfm_code int, rfm_segment string")
     profile = profile360.customer_360(frame(spark, rows), codes, dt.date(2025, 1, 31))
@@ -70,3 +71,14 @@ def test_csv_round_trip_keeps_awkward_names(spark):
     assert "3/7/2024" in text and "11/25/2023" in text
     back = profile360.read_profile_csv(spark, path)
     assert sorted(back.collect()) == sorted(profile.collect())
+
+
+def test_report_labels_years_and_reads_the_profile(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    rows = jobs.database_report_run(spark, sf).collect()
+    growth = {r["item"]: r["value"] for r in rows if r["report"] == "yearly_sales_growth" and r["metric"] == "growth_pct"}
+    assert growth == {str(r["year"]): r["growth_pct"] for r in jobs.yearly_sales_growth(spark, sf).collect()}
+    clv = {r["metric"]: r["value"] for r in rows if r["report"] == "clv"}
+    assert clv["clv"] == pytest.approx(jobs.clv(spark, sf).first()["clv"], abs=1)
+    shares = {r["item"]: r["value"] for r in rows if r["report"] == "shopper_type_share" and r["metric"] == "customers"}
+    assert shares == {r["shopper_type"]: r["customers"] for r in jobs.shopper_type_share(spark, sf).collect()}
