@@ -65,3 +65,17 @@ def number_within(df: DataFrame, key: str, part: Column, order: list[str], out:
         .withColumn(out, (F.col("_before") + F.col("_place") - 1).cast("long"))
         .drop("_key", "_of", "_before", "_place", "_part")
     )
+
+
+def first_per_class(rows: DataFrame, label: str, most: int, slices: int = 64) -> DataFrame:
+    """At most ``most`` rows of each ``label``, those with the smallest hash of doc_id.
+
+    One label may hold most rows, so each is first cut to ``most`` rows within slices of it,
+    which share the sorting; the last cut sees at most ``slices * most`` rows of a label.
+    """
+    turn = [F.xxhash64("doc_id"), F.col("doc_id")]
+    rows = rows.withColumn("slice", F.pmod(F.hash("doc_id"), F.lit(slices)))
+    for keys in ([label, "slice"], [label]):
+        rows = rows.withColumn("turn", F.row_number().over(Window.partitionBy(*keys).orderBy(*turn)))
+        rows = rows.where(F.col("turn") <= most).drop("turn")
+    return rows.drop("slice")

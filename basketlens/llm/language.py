@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import map_documents, texts_of
+from basketlens.llm.common import first_per_class, map_documents, texts_of
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
@@ -110,9 +110,8 @@ def train_language_model(labelled: DataFrame, most_per_language: int = 400) -> L
     lang, at most ``most_per_language`` of each language, chosen by a hash of doc_id. The
     executors count the subwords of the chosen rows' whole texts; the driver gets the counts."""
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= most_per_language)
-    sample = known.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
+    chosen = first_per_class(known.select("doc_id", "lang"), "lang", most_per_language)
+    sample = known.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def count(batch: pa.RecordBatch) -> dict:
         buckets, shares = [], []

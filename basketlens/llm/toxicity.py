@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import map_documents, texts_of
+from basketlens.llm.common import first_per_class, map_documents, texts_of
 
 BUCKETS = 1 << 20
 GRADES = 4  # 0 is clean, 3 is worst
@@ -102,9 +102,8 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, most_per_class: int
     """Fit a model to the documents that ``labels`` (doc_id, toxic) covers, at most
     ``most_per_class`` toxic and as many clean ones, chosen by a hash of doc_id. None if
     there is no labelled document."""
-    turn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labels.select("doc_id", (F.col("toxic") > 0).alias("toxic")).where("toxic IS NOT NULL")
-    chosen = chosen.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= most_per_class).drop("turn")
+    chosen = first_per_class(chosen, "toxic", most_per_class)
 
     def count(batch: pa.RecordBatch) -> dict:
         found = [np.array(sorted(set(map(bucket, words_of(t)))), np.int32).tobytes() for t in texts_of(batch)]
