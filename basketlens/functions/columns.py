@@ -19,11 +19,6 @@ def order_uid(order_id: str | Column = "order_id", customer_id: str | Column = "
     return F.concat_ws("_", col_(order_id), col_(customer_id).cast("string"))
 
 
-def product_order_uid() -> Column:
-    """Product-order key: one product within one order of one customer."""
-    return F.concat_ws("_", F.col("product_id").cast("string"), order_uid())
-
-
 def as_double(c: str | Column) -> Column:
     return col_(c).cast("double")
 

@@ -35,11 +35,6 @@ def customer_segment(lines: DataFrame, out: str = "customer_segment") -> DataFra
     return most_frequent(lines, [CUSTOMER], "segment", out)
 
 
-def customer_name(lines: DataFrame, out: str = "customer_name") -> DataFrame:
-    """The trimmed non-null name on most of a customer's lines, ties to the smallest."""
-    return most_frequent(lines, [CUSTOMER], trim_blanks("customer_name"), out)
-
-
 def _most_frequent_in_set(flag: str, value: str, out: str) -> F.Column:
     """The non-null ``value`` counted most often among the rows of one grouping set
     (``flag`` = 0 on its rows), ties to the smallest; null when there is none."""

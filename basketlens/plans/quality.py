@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import is_late, order_uid, utc_day
-from basketlens.sources.tables import ORDER_LINES_SCHEMA
 from basketlens.sources.versions import replace_table
 
 def invalid_rules() -> list[tuple[str, F.Column]]:
@@ -229,6 +228,3 @@ def approx_order_value_percentiles(lines: DataFrame, accuracy: int = 100_000) ->
     return values.select(F.posexplode("_vals").alias("_i", "value")).select(
         (F.col("_i") + 1).cast("int").alias("p"), F.col("value").cast("double").alias("value")
     )
-
-
-ORDER_LINE_COLUMNS = [f.name for f in ORDER_LINES_SCHEMA.fields]
