@@ -12,11 +12,12 @@ folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.plans import customers, preferences, profile360, quality, reports, revisions, scores, shares
+from basketlens.plans import churn, customers, preferences, profile360, quality, reports, revisions, scores, shares, star
 from basketlens.session import new_output_dir
 from basketlens.sources.tables import distinct_lines, read_line_revisions, read_order_lines, read_table
 from basketlens.sources.versions import read_current, replace_table
@@ -25,6 +26,7 @@ AS_OF = dt.date(2025, 1, 31)
 CHURN_CUTOFF = dt.date(2024, 1, 1)
 GROWTH_YEARS = (2022, 2023, 2024)
 RETENTION_YEARS = (2023, 2024)
+SEGMENT_DATES = (dt.date(2024, 1, 31), AS_OF)
 
 
 def lines_of(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -111,12 +113,18 @@ def rfm_segment_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = A
     )
 
 
+def rfm_segment_changes(spark: SparkSession, tables_dir: str, dates: Sequence[dt.date] = SEGMENT_DATES) -> DataFrame:
+    """Customers whose RFM segment differs between the two ``dates``."""
+    lines = written_lines(spark, tables_dir, RFM, "rfm_segment_changes")
+    return scores.rfm_segment_changes(lines, read_table(spark, tables_dir, "rfm_code_segments"), *dates)
+
+
 def rfm_scores_ntile(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     return scores.rfm_scores_ntile(lines_of(spark, tables_dir, RFM), as_of)
 
 
 def rfm_segment_ntile(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return scores.rfm_segment_ntile(lines_of(spark, tables_dir, RFM), as_of)
+    return scores.rfm_segment_ntile(lines_of(spark, tables_dir, ["customer_id", "order_date"]), as_of)
 
 
 def profitability_group(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,6 +218,15 @@ def customer_360_csv_export(spark: SparkSession, tables_dir: str, as_of: dt.date
     )
 
 
+def customer_dashboard_cube(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, profile_table: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write the dashboard's totals for every combination of its filters, taken from the
+    written customer profile ``profile_table`` (built first when none is named)."""
+    profile = read_current(spark, profile_table) if profile_table else customer_360(spark, tables_dir, as_of)
+    return replace_table(profile360.dashboard_cube(profile), output or new_output_dir(spark, "customer_dashboard"))
+
+
 def filter_customers_360(profile: DataFrame, customer_ids: DataFrame) -> DataFrame:
     """The rows of the written profile for the listed customers (``customer_ids``: one
     column of ids)."""
@@ -231,6 +248,23 @@ def churn_rate(spark: SparkSession, tables_dir: str, cutoff: dt.date = CHURN_CUT
     return reports.churn_rate(lines_of(spark, tables_dir, ["customer_id", "order_date"]), cutoff)
 
 
+def churn_risk_scores(
+    spark: SparkSession, tables_dir: str, cutoff: dt.date = CHURN_CUTOFF, output: str | None = None
+) -> DataFrame:
+    """Train on the years before ``cutoff`` and score every customer known by then.
+
+    Writes the model (``model/``, a new folder per run), the scores and their quality
+    figures below ``output``; returns the scores.
+    """
+    base = output or new_output_dir(spark, "churn_risk")
+    lines = written_lines(spark, tables_dir, ["customer_id", "order_date"], "churn_risk")
+    model = churn.train_churn_model(lines, cutoff)
+    model.save(f"{base}/model/{uuid.uuid4().hex}")
+    found = replace_table(churn.score_churn(lines, model, cutoff), f"{base}/scores")
+    replace_table(churn.churn_quality(found), f"{base}/quality")
+    return found
+
+
 def churn_by_segment(spark: SparkSession, tables_dir: str, cutoff: dt.date = CHURN_CUTOFF) -> DataFrame:
     return reports.churn_by_segment(lines_of(spark, tables_dir, ["customer_id", "order_date", "segment"]), cutoff)
 
@@ -262,7 +296,11 @@ PRICED = ["customer_id", "order_id", "sales", "quantity"]
 
 
 def high_priced_order_pct(spark: SparkSession, tables_dir: str, lines_per_group: int = 150) -> DataFrame:
-    return reports.high_priced_order_pct(lines_of(spark, tables_dir, PRICED), lines_per_group)
+    return reports.high_priced_order_pct(written_lines(spark, tables_dir, PRICED, "high_priced"), lines_per_group)
+
+
+def high_priced_band(spark: SparkSession, tables_dir: str, lines_per_group: int = 150) -> DataFrame:
+    return reports.high_priced_band(written_lines(spark, tables_dir, PRICED, "high_priced"), lines_per_group)
 
 
 def approx_high_priced_order_pct(spark: SparkSession, tables_dir: str, lines_per_group: int = 150) -> DataFrame:
@@ -326,6 +364,7 @@ def database_report_run(
         "profit_margin": reports.profit_margin(lines),
         "avg_discount_per_order": reports.avg_discount_per_order(lines),
         "high_priced_order_pct": reports.high_priced_order_pct(lines),
+        "high_priced_band": reports.high_priced_band(lines),
         "shopper_type_share": reports.shopper_type_share_of(profile),
         "ship_mode_order_share": shares.ship_mode_order_share(lines),
         "segment_order_share": shares.segment_order_share(lines),
@@ -409,6 +448,10 @@ def top_products_on_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shares.top_products_on_discount(lines_of(spark, tables_dir, ["product_name", "sales", "discount"]))
 
 
+def category_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shares.category_affinity(lines_of(spark, tables_dir, [*ORDERS_BY, "sub_category"]))
+
+
 def top_product_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shares.top_product_per_country(lines_of(spark, tables_dir, ["country", "product_name", "sales"]))
 
@@ -499,3 +542,27 @@ def apply_line_revisions(spark: SparkSession, tables_dir: str, output: str | Non
 
 def customer_totals_after_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.customer_totals(current_lines(spark, tables_dir))
+
+
+def sales_star_schema(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the star schema of the sales reports and return its facts.
+
+    The tables ``customers``, ``products``, ``places``, ``facts`` and ``unknown`` (facts without
+    a known product or place) below ``output`` replace those of an earlier run. Stops before
+    the facts are replaced if a key does not occur exactly once in its table.
+    """
+    base = output or new_output_dir(spark, "sales_star")
+    catalog, areas = (read_table(spark, tables_dir, name) for name in ("product_catalog", "geo_areas"))
+    dimensions = {
+        "customers": replace_table(customer_dimension(spark, tables_dir), f"{base}/customers"),
+        "products": replace_table(catalog, f"{base}/products"),
+        "places": replace_table(areas, f"{base}/places"),
+    }
+    path = new_output_dir(spark, "sales_facts")
+    star.sales_facts(current_lines(spark, tables_dir), catalog, areas).write.parquet(path)
+    facts = spark.read.parquet(path)
+    for name, keys in star.KEYS.items():
+        if not star.unmatched_keys(facts, dimensions[name], *keys).isEmpty():
+            raise ValueError(f"{keys[0]} of a fact does not occur exactly once in {name}")
+    replace_table(star.unknown_counts(facts), f"{base}/unknown")
+    return replace_table(facts, f"{base}/facts")

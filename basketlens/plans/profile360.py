@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.functions.columns import ratio
 from basketlens.plans import customers, preferences, scores
 from basketlens.plans.customers import CUSTOMER
 
@@ -178,3 +179,26 @@ def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path).select(
         *[F.when(F.col(c) == EMPTY_TEXT, F.lit("")).otherwise(F.col(c)).alias(c) if c in texts else F.col(c) for c in PROFILE_COLUMNS]
     )
+
+
+DASHBOARD_FILTERS = ["customer_segment", "rfm_segment", "profitability_group", "shopper_type"]
+
+
+def dashboard_cube(profile: DataFrame) -> DataFrame:
+    """Totals of the profile for every combination of the dashboard's filters.
+
+    ``grouped_by`` names the filters that are set (empty for the store total), so a null in
+    one of them is a value of the profile and a null elsewhere an unused filter.
+    """
+    used = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in DASHBOARD_FILTERS])
+    totals = profile.cube(*DASHBOARD_FILTERS).agg(
+        used.alias("grouped_by"),
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("total_revenue").alias("total_revenue"),
+        F.sum("total_profit").alias("total_profit"),
+        F.sum("total_transactions").alias("total_transactions"),
+    )
+    return totals.select(
+        "grouped_by", *DASHBOARD_FILTERS, "customers", "total_revenue", "total_profit", "total_transactions",
+        ratio("total_revenue", "total_transactions").alias("average_order_value"),
+    )

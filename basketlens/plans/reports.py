@@ -15,51 +15,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import as_double, days_between, percent, ratio
-from basketlens.operators.ranking import quantile_cuts
+from basketlens.operators.ranking import global_running_total
 from basketlens.operators.selection import attach_total
 from basketlens.plans.customers import CUSTOMER, customer_segment, shopper_type_columns
 
 
-def _years_frame(lines: DataFrame, years: Sequence[int]) -> DataFrame:
-    """A small frame with one row per requested year (a parameter list, not data)."""
-    return lines.sparkSession.range(1).select(F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year"))
+def _in_years(lines: DataFrame, first: int, last: int) -> DataFrame:
+    """The lines ordered in the calendar years ``first`` to ``last``; the range reaches the scan."""
+    return lines.where(F.col("order_date").between(F.lit(dt.date(first, 1, 1)), F.lit(dt.date(last, 12, 31))))
 
 
-def yearly_sales_growth(lines: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Sales of each year against the calendar year before, in percent."""
-    yearly = lines.groupBy(F.year("order_date").alias("year")).agg(F.sum("sales").alias("_sales"))
-    wanted = _years_frame(lines, years)
-    cur = yearly.select("year", F.col("_sales").alias("_cur"))
-    prev = yearly.select((F.col("year") + 1).alias("year"), F.col("_sales").alias("_prev"))
-    # at most one row per calendar year on each side: bounded, broadcast
-    joined = wanted.join(F.broadcast(cur), "year", "left").join(F.broadcast(prev), "year", "left")
-    sales = F.coalesce(as_double("_cur"), F.lit(0.0))
-    previous = F.coalesce(as_double("_prev"), F.lit(0.0))
-    return joined.select(
-        F.col("year").cast("int").alias("year"),
+def _growth_columns(by_year: str, year: str) -> list[Column]:
+    """Sales of ``year`` and of the year before from the map ``by_year``, and their growth."""
+    sales, previous = (
+        F.coalesce(as_double(F.try_element_at(by_year, y)), F.lit(0.0)) for y in (F.col(year), F.col(year) - 1)
+    )
+    return [
+        F.col(year).cast("int").alias("year"),
         sales.alias("sales"),
         previous.alias("previous_sales"),
         percent(sales - previous, previous).alias("growth_pct"),
-    )
+    ]
+
+
+def _sales_by_year(yearly: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` with a map from year to sales (one entry per calendar year)."""
+    entry = F.when(F.col("year").isNotNull(), F.struct("year", "_sales"))
+    return yearly.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_by_year"))
+
+
+def yearly_sales_growth(lines: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Sales of each year against the calendar year before, in percent."""
+    wanted = _in_years(lines, min(years) - 1, max(years))
+    yearly = wanted.groupBy(F.year("order_date").alias("year")).agg(F.sum("sales").alias("_sales"))
+    asked = F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("_year")
+    return _sales_by_year(yearly, []).select("_by_year", asked).select(*_growth_columns("_by_year", "_year"))
 
 
 def sales_growth_by_region(lines: DataFrame, years: Sequence[int]) -> DataFrame:
     """Per region present and requested year: sales against the calendar year before."""
     yearly = lines.groupBy("region", F.year("order_date").alias("year")).agg(F.sum("sales").alias("_sales"))
-    wanted = F.array(*[F.lit(int(y)) for y in years])
-    grid = lines.select("region").distinct().select("region", F.explode(wanted).alias("year"))
-    cur = yearly.select("region", "year", F.col("_sales").alias("_cur"))
-    prev = yearly.select("region", (F.col("year") + 1).alias("year"), F.col("_sales").alias("_prev"))
-    joined = grid.join(cur, ["region", "year"], "left").join(prev, ["region", "year"], "left")
-    sales = F.coalesce(as_double("_cur"), F.lit(0.0))
-    previous = F.coalesce(as_double("_prev"), F.lit(0.0))
-    return joined.select(
-        "region",
-        F.col("year").cast("int").alias("year"),
-        sales.alias("sales"),
-        previous.alias("previous_sales"),
-        percent(sales - previous, previous).alias("growth_pct"),
-    )
+    asked = F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("_year")
+    by_region = _sales_by_year(yearly, ["region"]).select("region", "_by_year", asked)
+    return by_region.select("region", *_growth_columns("_by_year", "_year"))
 
 
 def _last_purchase(lines: DataFrame) -> DataFrame:
@@ -111,7 +109,7 @@ def _year_sums(lines: DataFrame, y0: int, y1: int) -> DataFrame:
 def ncrr(lines: DataFrame, y0: int, y1: int) -> DataFrame:
     """Net revenue retention as the source computes it: customers with sales in both
     years; revenue lost is 0 by construction (every kept customer has y1 sales)."""
-    kept = _year_sums(lines, y0, y1).where((F.col("_s0") > 0) & (F.col("_s1") > 0))
+    kept = _year_sums(_in_years(lines, y0, y1), y0, y1).where((F.col("_s0") > 0) & (F.col("_s1") > 0))
     sums = kept.agg(F.sum("_s0").alias("_r0"), F.sum("_s1").alias("_r1"))
     r0 = F.coalesce(as_double("_r0"), F.lit(0.0))
     r1 = F.coalesce(as_double("_r1"), F.lit(0.0))
@@ -126,7 +124,8 @@ def ncrr(lines: DataFrame, y0: int, y1: int) -> DataFrame:
 def ncrr_strict(lines: DataFrame, y0: int, y1: int) -> DataFrame:
     """Net revenue retention of customers first seen in ``y0``: their ``y1`` sales less
     the ``y0`` sales of those who did not come back, against their ``y0`` sales."""
-    new = _year_sums(lines, y0, y1).where(F.year("_first") == y0)
+    until = lines.where(F.col("order_date") <= F.lit(dt.date(y1, 12, 31)))
+    new = _year_sums(until, y0, y1).where(F.year("_first") == y0)
     zero = F.lit(0).cast("decimal(18,4)")
     sums = new.agg(
         F.count(F.lit(1)).alias("new_customers"),
@@ -252,56 +251,82 @@ def _high_priced_result(lines: DataFrame, threshold: DataFrame) -> DataFrame:
     )
 
 
+def _top_cut(priced: DataFrame, lines_per_group: int) -> tuple[int, int, int]:
+    """(rank of the cut, priced lines, lines at the highest price).
+
+    With ``g = max(1, n div lines_per_group)`` groups over ``n`` lines, cut ``j`` is the price
+    of the line at rank ``j * n / g``, rounded up. It is below the highest price as long as
+    that rank is not among the lines at that price, which gives the last such ``j`` from two
+    counts. The rank is 0 if there is none.
+    """
+    top_price = priced.agg(F.max("unit_price").alias("mx"))
+    at_top = F.count_if(F.col("unit_price") == top_price.scalar())
+    n, n_max = priced.agg(F.count(F.lit(1)), at_top).first()
+    g = max(1, n // lines_per_group)
+    j = min(g - 1, g * (n - n_max) // max(n, 1))
+    return -(-j * n // g), n, n_max
+
+
+def _no_threshold(priced: DataFrame) -> DataFrame:
+    return priced.sparkSession.range(1).select(F.lit(None).cast("double").alias("_threshold"))
+
+
+def _top_group_threshold(priced: DataFrame, lines_per_group: int, accuracy: int = 10_000) -> DataFrame:
+    """One row: the price above which lines are in the top group, null if all are.
+
+    An approximate percentile gives a price surely below the cut; only the distinct prices
+    from there on are ranked, exactly.
+    """
+    rank, n, _ = _top_cut(priced, lines_per_group)
+    if rank == 0:
+        return _no_threshold(priced)
+    price = as_double("unit_price")
+    safe = max(0.0, rank / n - 2 / accuracy)
+    bound = priced.agg(F.percentile_approx(price, safe, accuracy)).first()[0]
+    below = priced.where(price < bound).count()
+    near_top = priced.where(price >= bound).groupBy("unit_price").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = global_running_total(near_top, ["unit_price"], "_n", "_to_here")
+    return ranked.where(F.col("_to_here") + below >= rank).agg(F.min("unit_price").alias("_threshold"))
+
+
 def high_priced_order_pct(lines: DataFrame, lines_per_group: int = 150) -> DataFrame:
     """Share of orders with a line in the top unit-price quantile group.
 
-    ``g = max(1, n div lines_per_group)`` groups over the ``n`` priced lines (quantity 0
-    left out); the top group holds the lines priced above the largest cut below the
-    maximum price. Exact: cut status is computed on distinct prices with the
-    distributed running count, so no price list is gathered anywhere.
+    The priced lines (quantity 0 left out) form groups of about ``lines_per_group``; the top
+    one holds the lines priced above the largest cut below the maximum price. Reads
+    ``lines`` several times, so give it a written table.
     """
+    return _high_priced_result(lines, _top_group_threshold(_priced_lines(lines), lines_per_group))
+
+
+def high_priced_band(lines: DataFrame, lines_per_group: int = 150) -> DataFrame:
+    """Lowest and highest unit price of the group that ``high_priced_order_pct`` counts, and
+    its number of lines. Without a priced line both prices are null."""
     priced = _priced_lines(lines)
-    cuts = quantile_cuts(
-        priced, "unit_price", lambda n: F.greatest(F.lit(1), ((n - F.pmod(n, F.lit(lines_per_group))) / lines_per_group).cast("long"))
+    top = attach_total(priced, _top_group_threshold(priced, lines_per_group)).where(
+        F.col("_threshold").isNull() | (F.col("unit_price") > F.col("_threshold"))
     )
-    top_price = priced.agg(F.max("unit_price").alias("_max"))
-    threshold = (
-        attach_total(cuts, top_price)
-        .where((F.col("_qc_is_cut") == 1) & (F.col("unit_price") < F.col("_max")))
-        .agg(F.max("unit_price").alias("_threshold"))
+    return top.agg(
+        as_double(F.min("unit_price")).alias("lowest_price"),
+        as_double(F.max("unit_price")).alias("highest_price"),
+        F.count(F.lit(1)).alias("lines"),
     )
-    return _high_priced_result(lines, threshold)
 
 
 def approx_high_priced_order_pct(lines: DataFrame, lines_per_group: int = 150, accuracy: int = 100_000) -> DataFrame:
     """The high-priced share with an approximate cut from ``percentile_approx``.
 
-    The largest cut below the maximum is ``cut_J`` with
-    ``J = min(g - 1, floor(g * (n - n_max) / n))`` (``n_max`` lines at the maximum
-    price). Its rank is a query constant, so the counts are read first (one small
-    aggregate), then one approximate-percentile pass finds the cut. That pass sees only
-    the lines below the maximum: an estimate can then never land on the maximum itself,
-    above which there is no line.
+    That pass sees only the lines below the maximum: an estimate can then never land on the
+    maximum itself, above which there is no line.
     """
     priced = _priced_lines(lines)
-    top_price = priced.agg(F.max("unit_price").alias("mx"))
-    stats = priced.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("unit_price") == top_price.scalar(), F.lit(1))).alias("n_max"),
-    )
-    row = stats.first()
-    if row is None or row["n"] == 0:
-        threshold = priced.sparkSession.range(1).select(F.lit(None).cast("double").alias("_threshold"))
-        return _high_priced_result(lines, threshold).select("high_percentage", "remaining_percentage")
-    n, n_max = int(row["n"]), int(row["n_max"])
-    g = max(1, n // lines_per_group)
-    j = min(g - 1, (g * (n - n_max)) // n)
-    if j < 1:
-        threshold = priced.sparkSession.range(1).select(F.lit(None).cast("double").alias("_threshold"))
+    rank, n, n_max = _top_cut(priced, lines_per_group)
+    if rank == 0:
+        threshold = _no_threshold(priced)
     else:
-        rank = min(1.0, (j / g) * n / (n - n_max))
+        top_price = priced.agg(F.max("unit_price").alias("mx"))
         threshold = priced.where(F.col("unit_price") < top_price.scalar()).agg(
-            F.percentile_approx(as_double("unit_price"), rank, accuracy).alias("_threshold")
+            F.percentile_approx(as_double("unit_price"), min(1.0, rank / (n - n_max)), accuracy).alias("_threshold")
         )
     return _high_priced_result(lines, threshold).select("high_percentage", "remaining_percentage")
 

@@ -88,6 +88,21 @@ def rfm_segment(scores: DataFrame, code_segments: DataFrame) -> DataFrame:
     return scores.join(codes, "rfm_score", "left")
 
 
+def rfm_segment_changes(lines: DataFrame, code_segments: DataFrame, before: dt.date, after: dt.date) -> DataFrame:
+    """Customers whose segment name differs between two dates.
+
+    Each date scores the customers that had ordered by then, on their orders up to it.
+    Customers without a segment at one of the dates are left out.
+    """
+
+    def at(day: dt.date, suffix: str) -> DataFrame:
+        known = rfm_segment(rfm_scores(lines.where(F.col("order_date") <= F.lit(day)), day), code_segments)
+        return known.select(CUSTOMER, *[F.col(c).alias(f"{c}_{suffix}") for c in ("rfm_score", "rfm_segment")])
+
+    both = at(before, "before").join(at(after, "after"), CUSTOMER)
+    return both.where(F.col("rfm_segment_before") != F.col("rfm_segment_after"))
+
+
 def rfm_scores_ntile(lines: DataFrame, as_of: dt.date, tiles: int = 5) -> DataFrame:
     """Equal-count tiles per measure over all customers, ties by customer id.
 
@@ -124,10 +139,11 @@ def _label(tile_col: str, labels: dict[int, str]) -> F.Column:
     return expr
 
 
-def rfm_segment_ntile(lines: DataFrame, as_of: dt.date) -> DataFrame:
+def rfm_segment_ntile(lines: DataFrame, as_of: dt.date, tiles: int = 5) -> DataFrame:
     """The warehouse-SQL segment, decided by the recency tile alone."""
-    tiles = rfm_scores_ntile(lines, as_of)
-    return tiles.select(CUSTOMER, "recency_tile", _label("recency_tile", NTILE_RECENCY_SEGMENTS).alias("segment"))
+    last = lines.groupBy(CUSTOMER).agg((-days_between(F.max("order_date"), F.lit(as_of))).alias("signed_days"))
+    ranked = ntile_global(last, ["signed_days", CUSTOMER], tiles, "recency_tile")
+    return ranked.select(CUSTOMER, "recency_tile", _label("recency_tile", NTILE_RECENCY_SEGMENTS).alias("segment"))
 
 
 def _profitability_labels(group_col: str) -> F.Column:

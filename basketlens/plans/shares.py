@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import as_double, exact_round_percent, percent
+from basketlens.operators.ranking import materialize
 from basketlens.operators.selection import argmax_cascade, attach_total, top_n
+from basketlens.plans.customers import CUSTOMER
 
 ORDER_KEY = ["customer_id", "order_id"]
 PRODUCT_ORDER_KEY = ["product_id", "customer_id", "order_id"]
@@ -184,3 +186,35 @@ def geo_drilldown_order_share(lines: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def category_affinity(lines: DataFrame) -> DataFrame:
+    """Sub-categories bought in the same order: orders with both, support and lift.
+
+    Orders with the same set of sub-categories are counted together first, so pairs are
+    formed once for each different set and not for each order.
+    """
+    baskets = lines.groupBy(CUSTOMER, "order_id").agg(F.array_sort(F.collect_set("sub_category")).alias("items"))
+    kinds = baskets.groupBy("items").agg(F.count(F.lit(1)).alias("_orders"))
+    # Each item with itself and the later ones; the pair of two nulls counts all orders.
+    pairs = F.flatten(
+        F.transform("items", lambda a: F.transform(F.filter("items", lambda b: b >= a), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    )
+    every = F.array(F.struct(F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b")))
+    counted = kinds.select(F.explode(F.concat(pairs, every)).alias("_pair"), "_orders")
+    # One row per pair of sub-categories, read four times below.
+    counts = materialize(counted.groupBy("_pair.a", "_pair.b").agg(F.sum("_orders").alias("_n")))
+    alone = counts.where("a = b")
+    joined = (
+        counts.where("a < b")
+        .join(alone.select("a", F.col("_n").alias("_with_a")), "a")
+        .join(alone.select("b", F.col("_n").alias("_with_b")), "b")
+    )
+    all_orders = as_double("_all")
+    return attach_total(joined, counts.where("a IS NULL").agg(F.max("_n").alias("_all"))).select(
+        F.col("a").alias("sub_category_a"),
+        F.col("b").alias("sub_category_b"),
+        F.col("_n").cast("long").alias("pair_orders"),
+        (F.col("_n") / all_orders).alias("support"),
+        (F.col("_n") * all_orders / (as_double("_with_a") * as_double("_with_b"))).alias("lift"),
+    )
