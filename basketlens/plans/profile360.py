@@ -120,9 +120,9 @@ def customer_360_sql(lines: DataFrame, as_of: dt.date) -> DataFrame:
         "date_last_transaction", "days_last_transaction",
     )
     rfm = scores.rfm_scores_ntile(lines, as_of).select(
-        CUSTOMER, "recency_tile", "frequency_tile", "revenue_tile", "rfm_code"
+        CUSTOMER, "recency_tile", "frequency_tile", "revenue_tile", "rfm_code",
+        scores.ntile_segment("recency_tile").alias("rfm_segment"),
     )
-    label = scores.rfm_segment_ntile(lines, as_of).select(CUSTOMER, F.col("segment").alias("rfm_segment"))
     profit = scores.profitability_group_ntile(lines).select(CUSTOMER, "profitability_group")
     blocks = [
         preferences.base_location_sql(lines),
@@ -137,7 +137,6 @@ def customer_360_sql(lines: DataFrame, as_of: dt.date) -> DataFrame:
         basic,
         customers.customer_sales_growth(lines),
         rfm,
-        label,
         profit,
     ]
     out = blocks[0]

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import days_between, percent
@@ -139,11 +139,16 @@ def _label(tile_col: str, labels: dict[int, str]) -> F.Column:
     return expr
 
 
+def ntile_segment(recency_tile: str) -> Column:
+    """The warehouse-SQL segment name of a recency tile."""
+    return _label(recency_tile, NTILE_RECENCY_SEGMENTS)
+
+
 def rfm_segment_ntile(lines: DataFrame, as_of: dt.date, tiles: int = 5) -> DataFrame:
     """The warehouse-SQL segment, decided by the recency tile alone."""
     last = lines.groupBy(CUSTOMER).agg((-days_between(F.max("order_date"), F.lit(as_of))).alias("signed_days"))
     ranked = ntile_global(last, ["signed_days", CUSTOMER], tiles, "recency_tile")
-    return ranked.select(CUSTOMER, "recency_tile", _label("recency_tile", NTILE_RECENCY_SEGMENTS).alias("segment"))
+    return ranked.select(CUSTOMER, "recency_tile", ntile_segment("recency_tile").alias("segment"))
 
 
 def _profitability_labels(group_col: str) -> F.Column:

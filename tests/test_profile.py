@@ -82,3 +82,19 @@ def test_report_labels_years_and_reads_the_profile(spark, data_root):
     assert clv["clv"] == pytest.approx(jobs.clv(spark, sf).first()["clv"], abs=1)
     shares = {r["item"]: r["value"] for r in rows if r["report"] == "shopper_type_share" and r["metric"] == "customers"}
     assert shares == {r["shopper_type"]: r["customers"] for r in jobs.shopper_type_share(spark, sf).collect()}
+
+
+def test_sql_profile_keeps_tied_top_spend_pairs(spark):
+    # Customer 1 spends 10 on each of two sub-categories; customer 2 bought later, once in X
+    # and twice in Y, so the block that sorts the fewest orders first names X.
+    rows = [
+        line(1, 1, "A", D(2023, 1, 1), sub_category="Copy"), line(2, 1, "B", D(2024, 1, 5), sub_category="Note"),
+        line(3, 2, "C", D(2023, 3, 1), city="X"), line(4, 2, "D", D(2024, 3, 3), city="Y"), line(5, 2, "E", D(2024, 3, 9), city="Y"),
+    ]
+    out = profile360.customer_360_sql(frame(spark, rows), dt.date(2025, 1, 31)).collect()
+    assert sorted((r["customer_id"], r["sales_sub_category"]) for r in out) == [(1, "Copy"), (1, "Note"), (2, "Copy")]
+    first, second = ([r for r in out if r["customer_id"] == c][0] for c in (1, 2))
+    # two customers over five tiles: the earlier one gets tile 1, the later one tile 2
+    assert (first["recency_tile"], first["rfm_segment"]) == (1, "Promising")
+    assert (second["recency_tile"], second["rfm_segment"], second["city"]) == (2, "Recent Customers", "X")
+    assert (second["total_revenue"], second["total_transactions"], second["median_days"]) == (30.0, 3, 187.0)
