@@ -18,8 +18,6 @@ once, survives lost executors, and chained rankings do not re-run their inputs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,38 +127,6 @@ def ntile_global(
     return result.drop("_nt_rank", "_nt_n")
 
 
-def quantile_cuts(df: DataFrame, value_col: str, groups: int | Callable[[Column], Column]) -> DataFrame:
-    """Distinct values of ``value_col`` with their cut status for ``groups`` groups.
-
-    Over the ``n`` non-null values, ``cut_j`` (j = 1 .. g-1) is the smallest value ``v``
-    with at least ``j*n/g`` values ``<= v``. Returns one row per distinct value with
-    ``_qc_count`` (its frequency), ``_qc_cum`` (values ``<=`` it), ``_qc_n`` and
-    ``_qc_is_cut`` (1 when it is some ``cut_j``). Works on distinct values, so a value
-    shared by a third of all rows is one row here. ``groups`` may be a function of the
-    column holding ``n`` (for a group count that depends on the data size).
-    """
-    values = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_qc_count"))
-    cum = global_running_total(values, [value_col], "_qc_count", "_qc_cum", total_out="_qc_n", keep_slice="_qc_slice")
-    g = groups(F.col("_qc_n")) if callable(groups) else F.lit(groups)
-    # Products of counts can pass the long range for line-grain inputs, so the
-    # integer arithmetic runs on decimal(38,0) with exact integral division.
-    big = "decimal(38,0)"
-    c = F.col("_qc_cum").cast(big)
-    c_prev = (F.col("_qc_cum") - F.col("_qc_count")).cast(big)
-    g_big = g.cast(big)
-    with_products = (
-        cum.withColumn("_qc_a", c_prev * g_big)
-        .withColumn("_qc_b", c * g_big)
-        .withColumn("_qc_nn", F.col("_qc_n").cast(big))
-    )
-    # smallest j with j*n > c_prev*g, and largest j (at most g-1) with j*n <= c*g
-    lo = F.expr("_qc_a div _qc_nn") + 1
-    hi = F.least(F.expr("_qc_b div _qc_nn"), g.cast("long") - 1)
-    return with_products.withColumn("_qc_is_cut", F.when(hi >= lo, 1).otherwise(0)).drop(
-        "_qc_a", "_qc_b", "_qc_nn"
-    )
-
-
 def quantile_group(
     df: DataFrame,
     value_col: str,
@@ -170,6 +136,8 @@ def quantile_group(
 ) -> DataFrame:
     """Tie-aware quantile groups: ``out = 1 + number of distinct cut values < value``.
 
+    Over the ``n`` non-null values, cut ``j`` (1 to ``groups - 1``) is the smallest value
+    with at least ``j * n / groups`` values up to it.
     Equal values always share a group, and fewer than ``groups`` groups may occur when
     cut values coincide. With ``reverse`` the order is flipped against the largest group
     present: ``max_group + 1 - group``. Null values get a null group.
