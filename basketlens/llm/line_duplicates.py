@@ -93,6 +93,88 @@ def maybe_within_edits(a: Column, b: Column, max_edits: int) -> Column:
     return sum((F.abs(a[i] - b[i]) for i in range(len(_LETTERS))), F.lit(0)) <= 2 * max_edits
 
 
+def word_count(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def rest_keys(line: Column, long_words: int, parts: int, doubling: bool = False) -> Column:
+    """Hashes of a line without one of its ``parts``, of which two lines of at least
+    ``long_words`` words share one if they differ in one word only.
+
+    What stands before the missing part is counted from the front and what stands behind it
+    from the end, in parts of the shorter line; so a line has keys for its own length and for
+    that of a line one word shorter. With ``doubling``, parts are cut to lengths that double
+    with the line's, and both are mostly the same.
+    """
+
+    def size(words: Column) -> Column:
+        if doubling:
+            bits = F.length(F.bin(F.floor(words / long_words))) - 1
+            return (F.lit(long_words // parts) * F.pow(F.lit(2), bits)).cast("int")
+        return F.floor(words / parts).cast("int")
+
+    def rests(part: Column) -> Column:
+        def words(count: Column) -> Column:
+            return F.call_function("substring_index", line, F.lit(" "), count)
+
+        return F.array(*[F.xxhash64(F.lit(i), part, words(part * i), words(part * (i + 1 - parts))) for i in range(parts)])
+
+    words = word_count(line)
+    own, shorter = size(words), size(words - 1)
+    both = F.when((words > long_words) & (own != shorter), F.concat(rests(own), rests(shorter))).otherwise(rests(own))
+    return F.when(words >= long_words, both).otherwise(F.array().cast("array<bigint>"))
+
+
+def _sharing(keys: DataFrame) -> DataFrame:
+    """(doc_id, number) of the lines that have a key (doc_id, number, key) in common with another."""
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    return keys.join(shared, "key", "left_semi").select("doc_id", "number").distinct()
+
+
+def gaps(line: Column) -> Column:
+    """All ways to leave up to two adjoining words out of a line: hashes of what stands before
+    and after the gap, and the gap's number of words."""
+    words = F.split(line, " ")
+
+    def running(words: Column) -> Column:
+        """Hashes of the first 0, 1, 2, ... words."""
+        start = F.array(F.lit(0).cast("long"))
+        return F.aggregate(words, start, lambda done, word: F.array_append(done, F.xxhash64(F.element_at(done, -1), word)))
+
+    def cut(ahead: Column, behind: Column) -> Column:
+        last = F.size(ahead) - 1
+
+        def wide(gap: int) -> Column:
+            at = F.sequence(F.lit(0), last - gap)
+            return F.transform(at, lambda i: F.struct(F.get(ahead, i).alias("before"), F.get(behind, last - gap - i).alias("after"), F.lit(gap).alias("gap")))
+
+        return F.concat(*map(wide, range(3)))
+
+    # The transform over one element has the hashes computed once for all gaps.
+    both = F.array(F.struct(running(words).alias("ahead"), running(F.reverse(words)).alias("behind")))
+    return F.flatten(F.transform(both, lambda of: cut(of["ahead"], of["behind"])))
+
+
+def _one_word_off(texts: DataFrame, long_words: int) -> DataFrame:
+    """(doc_id, number) of the lines that differ in one word from an earlier one.
+
+    Equal rests around a gap are found by grouping, not in pairs, so many variants of one line
+    cost no more than others. Only lines that share most of their text with another are cut.
+    """
+    place = F.struct("doc_id", "number")
+    keys = texts.select("doc_id", "number", F.explode(rest_keys(F.col("line"), long_words, min(8, long_words))).alias("key"))
+    cut = texts.join(_sharing(keys), ["doc_id", "number"]).select("doc_id", "number", F.inline(gaps(F.col("line"))))
+    # One of the two lines has one word in the gap, the other none, one or two.
+    earliest = (
+        cut.groupBy(F.col("before").alias("b"), F.col("after").alias("a"))
+        .agg(F.min(place).alias("any"), F.max(place).alias("last"), F.min(F.when(F.col("gap") == 1, place)).alias("single"))
+        .where("any < last AND single IS NOT NULL")
+    )
+    other = F.when(F.col("gap") == 1, F.col("any")).otherwise(F.col("single"))
+    found = cut.join(earliest, (F.col("before") == F.col("b")) & (F.col("after") == F.col("a")) & (other < place))
+    return found.select("doc_id", "number")
+
+
 def _lines(docs: DataFrame, numbers: DataFrame) -> DataFrame:
     """(doc_id, number, line) for the line ``numbers`` (doc_id, number) of ``docs``."""
     wanted = numbers.groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
@@ -102,10 +184,6 @@ def _lines(docs: DataFrame, numbers: DataFrame) -> DataFrame:
     )
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select("early.*").union(pairs.select("late.*")).distinct()
-
-
 def _beside(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add what ``values`` (place, of) has for both ends of each pair."""
     for end in ("early", "late"):
@@ -114,10 +192,12 @@ def _beside(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return pairs
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20, long_words: int = 10) -> DataFrame:
     """Take out each line that also stands earlier in the corpus (in a document with a smaller
-    doc_id, or higher up in the same one), word for word or within ``max_edits`` inserted,
-    deleted or changed characters.
+    doc_id, or higher up in the same one), word for word or nearly so: within ``max_edits``
+    inserted, deleted or changed characters or, if both lines have at least ``long_words``
+    words, with one word of any length changed, added, left out or replaced by two. Words are
+    what stands between blanks.
 
     Returns doc_id, n_lines, n_removed and text, what is left. Lines under ``min_chars``
     characters stay. Lines are judged as given: one stays out even if the earlier line it
@@ -125,7 +205,6 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
     A null text stays null and has no lines; rows with equal doc_id count as one document,
     and rows without a doc_id are left out. Other columns are ignored; an empty table gives no rows.
     """
-    # All joins with the texts below ask for the same rows, so that they share a shuffle.
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     line = F.col("line")
     # First places of all different lines, by a 128-bit hash; the text itself stays behind.
@@ -133,11 +212,15 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(F.char_length(line) >= min_chars)
         .groupBy(F.unhex(F.md5(line.cast("binary"))).alias("hash"))
-        .agg(F.min(F.struct("doc_id", "number")).alias("first"))
-        .select("first.doc_id", "first.number")
+        .agg(F.min(F.struct("doc_id", "number", word_count(line).alias("words"), rest_keys(line, long_words, 2, doubling=True).alias("halves"))).alias("first"))
+        .select("first.*")
     )
     place = F.struct("doc_id", "number")
-    different = _lines(docs, firsts)
+    # A single changed character of a long line is also a changed word (or two words made one).
+    edited = F.col("words") <= long_words if max_edits == 1 else F.lit(True)
+    halves = _sharing(firsts.select("doc_id", "number", F.explode("halves").alias("key")))
+    texts = written_once(_lines(docs, firsts.where(edited).select("doc_id", "number").union(halves)))
+    different = texts.withColumn("words", word_count(line)).where(edited)
     length = F.char_length(line)
     stored = different.select(place.alias("a"), length.alias("length_a"), F.explode(F.array(*stored_keys(line, max_edits))).alias("key"))
     sought = different.select(place.alias("b"), length.alias("length_b"), F.explode(F.array(*sought_keys(line, max_edits))).alias("key"))
@@ -149,13 +232,12 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
         .distinct()
     )
     # The letter counts settle most pairs, before any text is put beside another.
-    texts = _lines(docs, _ends(pairs)).withColumn("place", place)
-    counts = texts.select("place", _letter_counts(line).alias("of"))
-    letters = texts.select("place", F.encode("line", "UTF-32").alias("of"))
+    counts = different.select(place.alias("place"), _letter_counts(line).alias("of"))
+    letters = different.select(place.alias("place"), F.encode("line", "UTF-32").alias("of"))
     near = _beside(pairs, counts).where(maybe_within_edits(F.col("early_of"), F.col("late_of"), max_edits))
     near = near.select("early", "late")
     alike = _beside(near, letters).where(within_edits(F.col("early_of"), F.col("late_of"), max_edits))
-    alike = alike.select("late.*").distinct()
+    alike = alike.select("late.*").union(_one_word_off(texts, long_words)).distinct()
     kept = firsts.join(alike, ["doc_id", "number"], "left_anti").groupBy("doc_id").agg(F.collect_set("number").alias("kept"))
     lines = F.split("text", "\n")
     short = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.char_length(F.get("lines", i)) < min_chars)

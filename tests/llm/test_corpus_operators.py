@@ -96,6 +96,25 @@ def test_repeated_lines(spark, edits):
     assert whole.columns == docs.columns and whole.count() == len(rows)
 
 
+def test_long_lines_that_differ_in_one_word(spark):
+    words = [f"word{i}" for i in range(45)]
+    near, apart = [], []
+    for n in (10, 11, 19, 20, 21, 39, 40, 45):
+        line = [f"{n}{w}" for w in words[:n]]
+        for at in (0, n // 2 - 1, n // 2, n - 1):
+            near += [(line, [*line[:at], "replacement", *line[at + 1 :]]), (line, [*line[:at], "added", *line[at:]])]
+            near += [(line, [*line[:at], line[at][:2], line[at][2:], *line[at + 1 :]])]
+            near += [([*line, "last"], [*line[:at], *line[at + 1 :], "last"])] if n > 10 else []
+        apart += [(line, ["other", *line[1:-1], "other"]), (line, ["two", "more", *line]), (line[:9], ["other", *line[1:9]])]
+    pairs = [(pair, True) for pair in near] + [(pair, False) for pair in apart]
+    # A mark on every word keeps the pairs apart from each other.
+    rows = [(2 * i + late, " ".join(f"{w}.{i}" for w in pair[late])) for i, (pair, _) in enumerate(pairs) for late in (0, 1)]
+    rows += [(i + 1000, text) for i, text in rows[::-1]]  # exact repeats of everything
+    left = {r.doc_id: r.n_removed for r in drop_repeated_lines(table(spark, rows)).collect()}
+    assert [left[2 * i + 1] == 1 for i in range(len(pairs))] == [found for _, found in pairs]
+    assert not any(left[2 * i] for i in range(len(pairs))) and all(left[i] for i in left if i >= 1000)
+
+
 def test_exact_duplicates(spark, rows):
     groups = defaultdict(list)
     for doc_id, text in rows:
