@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _FOUND = "query_id long, vec_id long, score double"
-_HASHED = "table int, axis int, asks boolean, vec_id long, vector binary"
+_HASHED = "table int, axis int, band int, asks boolean, vec_id long, vector binary"
 
 
 def rotate(vectors: np.ndarray, table: int, seed: int) -> np.ndarray:
@@ -40,8 +40,9 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda v: v != 0)
 
 
-def _hash(vectors: DataFrame, longest: float, width: int, tables: int, probes: int, seed: int) -> DataFrame:
-    """A row for each table and vector that is stored, and for each table, query and probe."""
+def _hash(vectors: DataFrame, longest: dict[int, float], width: int, tables: int, probes: int, seed: int) -> DataFrame:
+    """A row for each table and vector that is stored, and for each table, query and probe.
+    ``longest`` has the greatest length in each band; queries belong to no band."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,18 +54,21 @@ def _hash(vectors: DataFrame, longest: float, width: int, tables: int, probes: i
                 for row, vector in zip(points, given):
                     row[: len(vector)] = vector
                 norms = np.linalg.norm(points, axis=1)
-                # One more coordinate lifts the stored vectors to equal length, so that the
-                # smallest angle to a query belongs to the largest inner product.
+                # One more coordinate lifts the stored vectors of a band to equal length, so that
+                # the smallest angle to a query belongs to the largest inner product.
+                bands = np.array(part.column("band").to_pylist(), np.int32)
                 lifted = points.copy()
-                lifted[:, -1] = np.sqrt(np.maximum(longest**2 - norms**2, 0))
+                lifted[:, -1] = np.sqrt(np.maximum(np.array([longest[b] for b in bands.tolist()]) ** 2 - norms**2, 0))
                 binary = [v.tobytes() for v in given]
                 for table in range(tables):
                     near, sought = (nearest_axes(rotate(x, table, seed), n) for x, n in ((lifted, 1), (points, probes)))
                     at = np.concatenate([np.flatnonzero(stored), np.repeat(np.flatnonzero(asks), probes)])
                     axes = np.concatenate([near[stored, 0], sought[asks].ravel()]).astype(np.int32)
                     asked = np.arange(len(at)) >= stored.sum()
-                    columns = [np.full(len(at), table, np.int32), axes, asked, ids[at], [binary[i] for i in at]]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["table", "axis", "asks", "vec_id", "vector"])
+                    band = pa.array(bands[at], mask=asked)
+                    columns = [np.full(len(at), table, np.int32), axes, band, asked, ids[at], [binary[i] for i in at]]
+                    names = ["table", "axis", "band", "asks", "vec_id", "vector"]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) if c is not band else c for c in columns], names)
 
     return vectors.mapInArrow(run, _HASHED)
 
@@ -97,6 +101,17 @@ def _best_in_block(k: int):
     return run
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    return (
+        found.groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", "score")
+    )
+
+
 def nearest_vectors(
     vectors: DataFrame,
     is_query: Column,
@@ -112,8 +127,10 @@ def nearest_vectors(
 
     ``vectors`` has vec_id and embedding. In each of ``tables`` tables a vector is stored at
     its nearest signed axis after a random rotation, and a query looks at its ``probes``
-    nearest axes. All that it meets there is ranked by exact inner products. Buckets are
-    worked on in blocks of about ``block_rows`` vectors and as many queries.
+    nearest axes. All that it meets there is ranked by exact inner products. Vectors of
+    similar length form a band with buckets of its own, so that a few long ones do not crowd
+    the others into the same buckets. Buckets are worked on in blocks of about ``block_rows``
+    vectors and as many queries.
     More than k + 1 copies of one vector are never among the best, so only those with the
     smallest ids are stored.
     Vectors that are null, empty, zero or hold null or non-finite numbers take no part; a
@@ -124,34 +141,33 @@ def nearest_vectors(
     )
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, v: total + v * v))
-    size, longest = usable.agg(F.max(F.size("embedding")), F.max(length)).first()
-    width = 1 << int(size or 1).bit_length()
+    # Rounded, so that vectors of length one share a band in spite of small errors.
+    usable = usable.withColumn("band", F.round(F.log2(length) * 4).cast("int"))
+    bands = usable.groupBy("band").agg(F.max(F.size("embedding")).alias("size"), F.max(length).alias("longest")).collect()
+    width = 1 << max((b["size"] for b in bands), default=1).bit_length()
     kept = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    both = kept.select("vec_id", "embedding", F.lit(False).alias("asks"), F.lit(True).alias("stored")).union(
-        usable.where("asks").select("vec_id", "embedding", F.lit(True), F.lit(False))
+    both = kept.select("vec_id", "embedding", "band", F.lit(False).alias("asks"), F.lit(True).alias("stored")).union(
+        usable.where("asks").select("vec_id", "embedding", "band", F.lit(True), F.lit(False))
     )
-    hashed = _hash(both, longest or 0.0, width, tables, probes, seed)
-    # One row for each table and axis.
-    buckets = hashed.groupBy("table", "axis").agg(
-        F.ceil(F.count_if("asks") / block_rows).alias("query_blocks"),
-        F.ceil(F.count_if(~F.col("asks")) / block_rows).alias("vector_blocks"),
+    hashed = _hash(both, {b["band"]: b["longest"] for b in bands}, width, tables, probes, seed)
+    # One row for each table, axis and band; queries look at all bands of an axis.
+    on_axis = Window.partitionBy("table", "axis")
+    buckets = (
+        hashed.groupBy("table", "axis", "band")
+        .agg(F.count_if("asks").alias("queries"), F.count_if(~F.col("asks")).alias("vectors"))
+        .withColumn("query_blocks", F.ceil(F.sum("queries").over(on_axis) / block_rows))
+        .where("band IS NOT NULL AND query_blocks > 0")
+        .select("table", "axis", F.col("band").alias("held"), "query_blocks", F.ceil(F.col("vectors") / block_rows).alias("vector_blocks"))
     )
     own = F.when(F.col("asks"), F.col("query_blocks")).otherwise(F.col("vector_blocks"))
     others = F.when(F.col("asks"), F.col("vector_blocks")).otherwise(F.col("query_blocks"))
     blocks = (
         hashed.join(F.broadcast(buckets), ["table", "axis"])
-        .where(others > 0)
+        .where(F.col("asks") | (F.col("band") == F.col("held")))
         .withColumn("own", F.pmod(F.xxhash64("vec_id"), own))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
         .withColumn("query_block", F.when(F.col("asks"), F.col("own")).otherwise(F.col("other")))
         .withColumn("vector_block", F.when(F.col("asks"), F.col("other")).otherwise(F.col("own")))
     )
-    found = blocks.groupBy("table", "axis", "query_block", "vector_block").applyInArrow(_best_in_block(k), _FOUND)
-    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (
-        found.groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    found = blocks.groupBy("table", "axis", "held", "query_block", "vector_block").applyInArrow(_best_in_block(k), _FOUND)
+    return _ranked(found, k)

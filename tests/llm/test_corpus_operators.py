@@ -273,6 +273,23 @@ def test_nearest_vectors(spark):
     assert copies == [i for i in range(50, 90) if i != 60][: len(copies)]
 
 
+@pytest.mark.parametrize("rows, longer", [(1500, 10)])
+def test_nearest_vectors_of_unequal_length(spark, rows, longer):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(rows, 64))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    points[1:4] *= longer
+    points[4 : rows // 2] *= rng.uniform(0.5, 1, (rows // 2 - 4, 1))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in nearest_vectors(vectors, F.col("vec_id") % 20 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    wanted = min(20, rows - 1)
+    best = {q: [i for i in np.argsort(-(points @ points[q])) if i != q][:wanted] for q in found}
+    recall = sum(len(found[q] & set(best[q])) for q in found) / wanted / len(found)
+    assert recall >= 0.85
+
+
 def test_empty_tables(spark):
     docs = table(spark, [(0, "a")]).where("doc_id < 0")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
