@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.llm.common import written_once
+
 _FOUND = "query_id long, vec_id long, score double"
 _HASHED = "table int, axis int, band int, asks boolean, vec_id long, vector binary"
 
@@ -112,6 +114,32 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _against_all(queries: DataFrame, stored: DataFrame, n_queries: int, n_stored: int, k: int, block_rows: int) -> DataFrame:
+    """The k best of all ``stored`` vectors for each query, every block of queries with every
+    block of vectors."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = [np.array(v, np.float64).tobytes() for v in batch.column("embedding").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(vectors, pa.binary())], ["vec_id", "vector"])
+
+    def dealt(rows: DataFrame, asks: bool, own: str, own_rows: int, other: str, other_rows: int) -> DataFrame:
+        own_blocks, other_blocks = (-(-n // block_rows) for n in (own_rows, other_rows))
+        packed = rows.select("vec_id", "embedding").mapInArrow(pack, "vec_id long, vector binary")
+        return packed.select(
+            F.lit(asks).alias("asks"),
+            "vec_id",
+            "vector",
+            F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))).alias(other),
+        )
+
+    asking = dealt(queries, True, "query_block", n_queries, "vector_block", n_stored)
+    asked = dealt(stored, False, "vector_block", n_stored, "query_block", n_queries)
+    blocks = asking.unionByName(asked).groupBy("query_block", "vector_block")
+    return _ranked(blocks.applyInArrow(_best_in_block(k), _FOUND), k)
+
+
 def nearest_vectors(
     vectors: DataFrame,
     is_query: Column,
@@ -130,7 +158,8 @@ def nearest_vectors(
     nearest axes. All that it meets there is ranked by exact inner products. Vectors of
     similar length form a band with buckets of its own, so that a few long ones do not crowd
     the others into the same buckets. Buckets are worked on in blocks of about ``block_rows``
-    vectors and as many queries.
+    vectors and as many queries. A query that meets fewer than ``k`` vectors is compared with
+    all of them, so it gets fewer only if there are no more.
     More than k + 1 copies of one vector are never among the best, so only those with the
     smallest ids are stored.
     Vectors that are null, empty, zero or hold null or non-finite numbers take no part; a
@@ -143,8 +172,9 @@ def nearest_vectors(
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, v: total + v * v))
     # Rounded, so that vectors of length one share a band in spite of small errors.
     usable = usable.withColumn("band", F.round(F.log2(length) * 4).cast("int"))
-    bands = usable.groupBy("band").agg(F.max(F.size("embedding")).alias("size"), F.max(length).alias("longest")).collect()
+    bands = usable.groupBy("band").agg(F.max(F.size("embedding")).alias("size"), F.max(length).alias("longest"), F.count(F.lit(1)).alias("rows")).collect()
     width = 1 << max((b["size"] for b in bands), default=1).bit_length()
+    total = sum(b["rows"] for b in bands)
     kept = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     both = kept.select("vec_id", "embedding", "band", F.lit(False).alias("asks"), F.lit(True).alias("stored")).union(
         usable.where("asks").select("vec_id", "embedding", "band", F.lit(True), F.lit(False))
@@ -170,4 +200,12 @@ def nearest_vectors(
         .withColumn("vector_block", F.when(F.col("asks"), F.col("other")).otherwise(F.col("own")))
     )
     found = blocks.groupBy("table", "axis", "held", "query_block", "vector_block").applyInArrow(_best_in_block(k), _FOUND)
-    return _ranked(found, k)
+    best = written_once(_ranked(found, k))
+    full = best.where(F.col("rank") == min(k, total - 1)).select(F.col("query_id").alias("vec_id"))
+    short = usable.where("asks").join(full, "vec_id", "left_anti")
+    n_short = short.count() if total > 1 else 0
+    if not n_short:
+        return best
+    return best.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").union(
+        _against_all(short, kept, n_short, total, k, block_rows)
+    )

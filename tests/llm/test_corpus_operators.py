@@ -273,7 +273,7 @@ def test_nearest_vectors(spark):
     assert copies == [i for i in range(50, 90) if i != 60][: len(copies)]
 
 
-@pytest.mark.parametrize("rows, longer", [(1500, 10)])
+@pytest.mark.parametrize("rows, longer", [(10, 1), (1500, 10)])
 def test_nearest_vectors_of_unequal_length(spark, rows, longer):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(rows, 64))
@@ -285,6 +285,7 @@ def test_nearest_vectors_of_unequal_length(spark, rows, longer):
     for r in nearest_vectors(vectors, F.col("vec_id") % 20 == 0).collect():
         found[r.query_id].add(r.vec_id)
     wanted = min(20, rows - 1)
+    assert {q: len(v) for q, v in found.items()} == dict.fromkeys(range(0, rows, 20), wanted)
     best = {q: [i for i in np.argsort(-(points @ points[q])) if i != q][:wanted] for q in found}
     recall = sum(len(found[q] & set(best[q])) for q in found) / wanted / len(found)
     assert recall >= 0.85
