@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.llm.collocations import find_collocations
 from basketlens.llm.exact_duplicates import exact_duplicates
+from basketlens.llm.filter_audit import audit_filters
 from basketlens.llm.language import identify_languages
+from basketlens.llm.language_model import score_documents
 from basketlens.llm.line_duplicates import drop_repeated_lines
 from basketlens.llm.mixing import mix_sources
 from basketlens.llm.near_duplicates import near_duplicate_groups
@@ -60,8 +63,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def _turn(count: int) -> Column:
+    """One of ``count`` numbers for each document, from a checksum of its doc_id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(count))
+
+
 def _held_out() -> Column:
-    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    return _turn(4) == 2
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,3 +97,18 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All tokenised documents in training sequences of up to 2048 tokens."""
     return pack_documents(_read(spark, tables_dir, "documents"), max_tokens=2048)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is, learned from nine tenths of them."""
+    return score_documents(_read(spark, tables_dir, "documents"), held_out=_turn(10) == 0)
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order of the filters."""
+    return audit_filters(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most."""
+    return find_collocations(_read(spark, tables_dir, "documents"), most_words=5, least=100, top=2000)
