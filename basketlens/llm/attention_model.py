@@ -9,7 +9,7 @@ import numpy as np
 
 PAD = 0  # input row of places before the start of a text
 _HIDDEN = np.float32(-1e9)
-_AT_ONCE = 24  # windows, so that their scores stay in the processor's cache
+_AT_ONCE = 32  # windows, so that their scores stay in the processor's cache
 
 
 def windows(inputs: np.ndarray, targets: np.ndarray, starts: np.ndarray, context: int, step: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +48,7 @@ class AttentionModel:
     step: int
 
     @classmethod
-    def new(cls, inputs: int, classes: int, width: int = 8, hidden: int = 32, context: int = 32, step: int = 32, seed: int = 5) -> AttentionModel:
+    def new(cls, inputs: int, classes: int, width: int = 8, hidden: int = 32, context: int = 16, step: int = 16, seed: int = 5) -> AttentionModel:
         rng = np.random.default_rng(seed)
 
         def table(rows: int, columns: int, spread: float) -> np.ndarray:
@@ -79,17 +79,47 @@ class AttentionModel:
         chances -= chances.max(axis=1, keepdims=True)
         return seen, asked, back, weights, hidden, chances
 
+    def _tables(self) -> tuple[np.ndarray, ...]:
+        """The parameters as scoring uses them. A last column of ones sums up the attention, and
+        carries the bias of the classes; places before the text have none."""
+        back = np.arange(self.context, self.context + self.step)[:, None] - np.arange(self.context + self.step)
+        nearness = np.where(back >= 0, np.exp(self.distance[np.maximum(back, 0)]), np.float32(0))
+        ones = np.ones((len(self.values), 1), np.float32)
+        values = np.hstack([self.values, ones])
+        values[PAD] = 0
+        return nearness, values, np.hstack([self.own, ones]), np.vstack([self.out, self.bias])
+
     def log_chances(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural logarithms of the chances of the target classes; 0 where there is none."""
+        tables = self._tables()
         found = np.zeros(targets.shape, np.float64)
         for at in range(0, len(inputs), _AT_ONCE):
-            *_, scores = self._run(inputs[at : at + _AT_ONCE])
-            wanted = targets[at : at + _AT_ONCE].ravel()
-            own = scores[np.arange(len(wanted)), np.maximum(wanted, 0)].copy()
-            np.exp(scores, out=scores)
-            found[at : at + _AT_ONCE] = np.where(wanted >= 0, own - np.log(scores.sum(axis=1)), 0).reshape(-1, targets.shape[1])
+            seen, wanted = inputs[at : at + _AT_ONCE], targets[at : at + _AT_ONCE]
+            with np.errstate(over="ignore", invalid="ignore"):
+                chances = self._quick(seen, wanted.ravel(), tables)
+            if not np.isfinite(chances).all():
+                *_, scores = self._run(seen)
+                chances = scores[np.arange(wanted.size), np.maximum(wanted.ravel(), 0)] - np.log(np.exp(scores).sum(axis=1))
+            found[at : at + _AT_ONCE] = np.where(wanted >= 0, chances.reshape(wanted.shape), 0)
         return found
 
+    def _quick(self, seen: np.ndarray, wanted: np.ndarray, tables: tuple[np.ndarray, ...]) -> np.ndarray:
+        """``_run`` without the steps that keep large scores from running over."""
+        nearness, values, own, out = tables
+        asked = seen[:, self.context :]
+        weights = self.asks.take(asked, axis=0) @ self.keys.take(seen, axis=0).transpose(0, 2, 1)
+        np.exp(weights, out=weights)
+        weights *= nearness
+        hidden = weights @ values.take(seen, axis=0)
+        hidden /= np.maximum(hidden[..., -1:], np.float32(1e-30))
+        hidden[..., -1] = 0
+        hidden += own.take(asked, axis=0)
+        np.maximum(hidden, 0, out=hidden)
+        scores = hidden.reshape(-1, hidden.shape[2]) @ out
+        target = scores[np.arange(len(wanted)), np.maximum(wanted, 0)].copy()
+        np.exp(scores, out=scores)
+        return target - np.log(scores @ np.ones(scores.shape[1], np.float32))
+
     def _slopes(self, inputs: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
         """How the mean log chance of the targets changes with each parameter."""
         seen, asked, back, weights, hidden, chances = self._run(inputs)

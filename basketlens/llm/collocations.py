@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import texts_of, written_once
+from basketlens.llm.common import WordNumbers, texts_of, written_once
 from basketlens.llm.count_automaton import CountAutomaton, spelled
 
 UNKNOWN = "und"
@@ -30,17 +30,9 @@ _CELL = "part int, lang string, words binary, opens binary, labels binary, weigh
 _COUNTED = "lang string, phrase string, words int, occurrences long"
 
 
-class _Numbers(dict):
-    """Numbers of words in the order in which they are met; the end of a piece has number 0."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 def word_sequences(texts: list[bytes], depth: int) -> CountAutomaton:
     """The up to ``depth`` words from every word of the texts on, to the end of its piece."""
-    numbers = _Numbers({_END: 0})
+    numbers = WordNumbers({_END: 0})
     words = _END.join(texts).lower().translate(_FOLD).replace(_END, b" . ").split()
     codes = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
     numbers[b""] = numbers.pop(_END)

@@ -30,6 +30,14 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.large_binary()).to_pylist()]
 
 
+class WordNumbers(dict):
+    """Numbers of words, from 0, in the order in which they are met."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 def map_documents(df: DataFrame, function, schema: str) -> DataFrame:
     """Run ``function(batch) -> dict of columns`` over the Arrow batches of ``df``."""
     types = {name: _TYPES[kind] for name, kind in (field.split() for field in schema.split(", "))}
