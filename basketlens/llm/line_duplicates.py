@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,81 +100,97 @@ def word_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def rest_keys(line: Column, long_words: int, parts: int, doubling: bool = False) -> Column:
-    """Hashes of a line without one of its ``parts``, of which two lines of at least
-    ``long_words`` words share one if they differ in one word only.
+@dataclass(frozen=True)
+class Units:
+    """What a line is counted and cut in: its letters, or else its words."""
+
+    letters: bool
+
+    def count(self, line: Column) -> Column:
+        return F.char_length(line) if self.letters else word_count(line)
+
+    def first(self, line: Column, count: Column) -> Column:
+        return F.left(line, count) if self.letters else F.call_function("substring_index", line, F.lit(" "), count)
+
+    def last(self, line: Column, count: Column) -> Column:
+        return F.right(line, count) if self.letters else F.call_function("substring_index", line, F.lit(" "), -count)
+
+
+WORDS, LETTERS = Units(letters=False), Units(letters=True)
+
+
+def rests(line: Column, units: Units, least: int, parts: int, doubling: bool = False) -> Column:
+    """A line without one of its ``parts``, for each part: how many units stand before and
+    behind it, and a hash of these. Two lines of at least ``least`` units that differ in one of
+    them share such a rest.
 
     What stands before the missing part is counted from the front and what stands behind it
-    from the end, in parts of the shorter line; so a line has keys for its own length and for
-    that of a line one word shorter. With ``doubling``, parts are cut to lengths that double
+    from the end, in parts of the shorter line; so a line has rests for its own length and for
+    that of a line one unit shorter. With ``doubling``, parts are cut to lengths that double
     with the line's, and both are mostly the same.
     """
 
-    def size(words: Column) -> Column:
+    def size(count: Column) -> Column:
         if doubling:
-            bits = F.length(F.bin(F.floor(words / long_words))) - 1
-            return (F.lit(long_words // parts) * F.pow(F.lit(2), bits)).cast("int")
-        return F.floor(words / parts).cast("int")
-
-    def rests(part: Column) -> Column:
-        def words(count: Column) -> Column:
-            return F.call_function("substring_index", line, F.lit(" "), count)
+            bits = F.length(F.bin(F.floor(count / least))) - 1
+            return (F.lit(least // parts) * F.pow(F.lit(2), bits)).cast("int")
+        return F.floor(count / parts).cast("int")
 
-        return F.array(*[F.xxhash64(F.lit(i), part, words(part * i), words(part * (i + 1 - parts))) for i in range(parts)])
+    def without(number: int, part: Column) -> Column:
+        before, behind = part * number, part * (parts - 1 - number)
+        key = F.xxhash64(F.lit(number), part, units.first(line, before), units.last(line, behind))
+        return F.struct(before.alias("before"), behind.alias("behind"), key.alias("key"))
 
-    words = word_count(line)
-    own, shorter = size(words), size(words - 1)
-    both = F.when((words > long_words) & (own != shorter), F.concat(rests(own), rests(shorter))).otherwise(rests(own))
-    return F.when(words >= long_words, both).otherwise(F.array().cast("array<bigint>"))
+    count = units.count(line)
+    own, shorter = ([without(i, size(n)) for i in range(parts)] for n in (count, count - 1))
+    both = F.when((count > least) & (size(count) != size(count - 1)), F.array(*own, *shorter)).otherwise(F.array(*own))
+    return F.when(count >= least, both).otherwise(F.array_remove(F.array(own[0]), own[0]))
 
 
-def _sharing(keys: DataFrame) -> DataFrame:
-    """(doc_id, number) of the lines that have a key (doc_id, number, key) in common with another."""
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    return keys.join(shared, "key", "left_semi").select("doc_id", "number").distinct()
+def _shared(keys: DataFrame) -> DataFrame:
+    """The rows of ``keys`` whose ``key`` more than one row has."""
+    repeated = keys.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    return keys.join(repeated, "key", "left_semi")
 
 
-def gaps(line: Column) -> Column:
-    """All ways to leave up to two adjoining words out of a line: hashes of what stands before
-    and after the gap, and the gap's number of words."""
-    words = F.split(line, " ")
+def _gaps(line: Column, count: Column, units: Units, before: Column, behind: Column, widest: int) -> Column:
+    """All ways to leave up to ``widest`` adjoining units out of a line of ``count`` units, at
+    least ``before`` from its front and ``behind`` from its end: hashes of what stands before and
+    after the gap, and the gap's width."""
 
-    def running(words: Column) -> Column:
-        """Hashes of the first 0, 1, 2, ... words."""
-        start = F.array(F.lit(0).cast("long"))
-        return F.aggregate(words, start, lambda done, word: F.array_append(done, F.xxhash64(F.element_at(done, -1), word)))
+    def wide(gap: int) -> Column:
+        last = count - behind - gap
+        at = F.when(last >= before, F.sequence(before, last)).otherwise(F.array().cast("array<int>"))
 
-    def cut(ahead: Column, behind: Column) -> Column:
-        last = F.size(ahead) - 1
+        def cut(i: Column) -> Column:
+            ahead, after = units.first(line, i), units.last(line, count - i - gap)
+            return F.struct(F.xxhash64(i, ahead).alias("ahead"), F.xxhash64(count - i - gap, after).alias("after"), F.lit(gap).alias("gap"))
 
-        def wide(gap: int) -> Column:
-            at = F.sequence(F.lit(0), last - gap)
-            return F.transform(at, lambda i: F.struct(F.get(ahead, i).alias("before"), F.get(behind, last - gap - i).alias("after"), F.lit(gap).alias("gap")))
+        return F.transform(at, cut)
 
-        return F.concat(*map(wide, range(3)))
+    return F.concat(*map(wide, range(widest + 1)))
 
-    # The transform over one element has the hashes computed once for all gaps.
-    both = F.array(F.struct(running(words).alias("ahead"), running(F.reverse(words)).alias("behind")))
-    return F.flatten(F.transform(both, lambda of: cut(of["ahead"], of["behind"])))
 
-
-def _one_word_off(texts: DataFrame, long_words: int) -> DataFrame:
-    """(doc_id, number) of the lines that differ in one word from an earlier one.
+def _one_unit_off(texts: DataFrame, units: Units, least: int, widest: int) -> DataFrame:
+    """(doc_id, number) of the lines that differ in one unit from an earlier one: one of the two
+    has one unit where the other has none, one or up to ``widest``.
 
     Equal rests around a gap are found by grouping, not in pairs, so many variants of one line
-    cost no more than others. Only lines that share most of their text with another are cut.
+    cost no more than others. Lines are only cut in the part that they don't share with another.
     """
     place = F.struct("doc_id", "number")
-    keys = texts.select("doc_id", "number", F.explode(rest_keys(F.col("line"), long_words, min(8, long_words))).alias("key"))
-    cut = texts.join(_sharing(keys), ["doc_id", "number"]).select("doc_id", "number", F.inline(gaps(F.col("line"))))
-    # One of the two lines has one word in the gap, the other none, one or two.
+    parted = texts.select("doc_id", "number", F.inline(rests(F.col("line"), units, least, min(8, least))))
+    parts = _shared(parted).groupBy("doc_id", "number").agg(F.collect_set(F.struct("before", "behind")).alias("parts"))
+    gaps = F.flatten(F.transform("parts", lambda p: _gaps(F.col("line"), F.col("count"), units, p["before"], p["behind"], widest)))
+    counted = texts.withColumn("count", units.count(F.col("line")))
+    cut = written_once(counted.join(parts, ["doc_id", "number"]).select("doc_id", "number", F.inline(F.array_distinct(gaps))))
     earliest = (
-        cut.groupBy(F.col("before").alias("b"), F.col("after").alias("a"))
+        cut.groupBy(F.col("ahead").alias("b"), F.col("after").alias("a"))
         .agg(F.min(place).alias("any"), F.max(place).alias("last"), F.min(F.when(F.col("gap") == 1, place)).alias("single"))
         .where("any < last AND single IS NOT NULL")
     )
     other = F.when(F.col("gap") == 1, F.col("any")).otherwise(F.col("single"))
-    found = cut.join(earliest, (F.col("before") == F.col("b")) & (F.col("after") == F.col("a")) & (other < place))
+    found = cut.join(earliest, (F.col("ahead") == F.col("b")) & (F.col("after") == F.col("a")) & (other < place))
     return found.select("doc_id", "number")
 
 
@@ -192,56 +211,77 @@ def _beside(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return pairs
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20, long_words: int = 10) -> DataFrame:
+def _within_edits_of_earlier(lines: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+    """(doc_id, number) of the ``lines`` within ``max_edits`` edits of an earlier one.
+
+    A segment that more than ``crowd`` lines share, as those made from one template do, would
+    pair them all. With one edit such lines are compared by grouping instead.
+    """
+    line, place = F.col("line"), F.struct("doc_id", "number")
+    length = F.char_length(line)
+    stored = lines.select(place.alias("a"), length.alias("length_a"), F.explode(F.array(*stored_keys(line, max_edits))).alias("key"))
+    sought = lines.select(place.alias("b"), length.alias("length_b"), F.explode(F.array(*sought_keys(line, max_edits))).alias("key"))
+    crowded, grouped = None, []
+    if max_edits == 1:
+        crowded = written_once(stored.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > crowd).select("key"))
+        if not crowded.isEmpty():
+            inside = [rows.join(crowded, "key", "left_semi").select(f"{end}.*") for rows, end in ((stored, "a"), (sought, "b"))]
+            alike = lines.join(inside[0].union(inside[1]).distinct(), ["doc_id", "number"])
+            grouped = [_one_unit_off(written_once(alike), LETTERS, 8, 1)]
+            stored = stored.join(crowded, "key", "left_anti")
+    pairs = written_once(
+        stored.join(sought, "key")
+        # Lines of equal length would find each other from both sides.
+        .where("length_a < length_b OR a < b")
+        .select(F.least("a", "b").alias("early"), F.greatest("a", "b").alias("late"))
+        .distinct()
+    )
+    # The letter counts settle most pairs, before any text is put beside another.
+    counts = lines.select(place.alias("place"), _letter_counts(line).alias("of"))
+    letters = lines.select(place.alias("place"), F.encode("line", "UTF-32").alias("of"))
+    near = _beside(pairs, counts).where(maybe_within_edits(F.col("early_of"), F.col("late_of"), max_edits))
+    near = near.select("early", "late")
+    found = _beside(near, letters).where(within_edits(F.col("early_of"), F.col("late_of"), max_edits)).select("late.*")
+    return reduce(DataFrame.union, grouped, found)
+
+
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20, long_words: int = 10, crowd: int = 50) -> DataFrame:
     """Take out each line that also stands earlier in the corpus (in a document with a smaller
-    doc_id, or higher up in the same one), word for word or nearly so: within ``max_edits``
-    inserted, deleted or changed characters or, if both lines have at least ``long_words``
-    words, with one word of any length changed, added, left out or replaced by two. Words are
-    what stands between blanks.
-
-    Returns doc_id, n_lines, n_removed and text, what is left. Lines under ``min_chars``
-    characters stay. Lines are judged as given: one stays out even if the earlier line it
-    resembles is taken out as well.
+    doc_id, or higher up in the same one), word for word or, if both lines have at least
+    ``min_chars`` characters, nearly so: within ``max_edits`` inserted, deleted or changed
+    characters or, if both have at least ``long_words`` words, with one word of any length
+    changed, added, left out or replaced by two. Words are what stands between blanks.
+
+    Returns doc_id, n_lines, n_removed and text, what is left. Lines without a character other
+    than blanks stay. Lines are judged as given: one stays out even if the earlier line it
+    resembles is taken out as well. ``crowd`` is the number of lines with a common part from
+    which they are compared by grouping; it changes the work and not the result.
     A null text stays null and has no lines; rows with equal doc_id count as one document,
     and rows without a doc_id are left out. Other columns are ignored; an empty table gives no rows.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     line = F.col("line")
+    compared = F.char_length(line) >= min_chars
+    halves = F.transform(rests(line, WORDS, long_words, 2, doubling=True), lambda rest: rest["key"])
+    first = F.struct("doc_id", "number", compared.alias("compared"), word_count(line).alias("words"), F.when(compared, halves).alias("halves"))
     # First places of all different lines, by a 128-bit hash; the text itself stays behind.
     firsts = written_once(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.char_length(line) >= min_chars)
+        .where(F.trim(line) != "")
         .groupBy(F.unhex(F.md5(line.cast("binary"))).alias("hash"))
-        .agg(F.min(F.struct("doc_id", "number", word_count(line).alias("words"), rest_keys(line, long_words, 2, doubling=True).alias("halves"))).alias("first"))
+        .agg(F.min(first).alias("first"))
         .select("first.*")
     )
-    place = F.struct("doc_id", "number")
     # A single changed character of a long line is also a changed word (or two words made one).
     edited = F.col("words") <= long_words if max_edits == 1 else F.lit(True)
-    halves = _sharing(firsts.select("doc_id", "number", F.explode("halves").alias("key")))
-    texts = written_once(_lines(docs, firsts.where(edited).select("doc_id", "number").union(halves)))
-    different = texts.withColumn("words", word_count(line)).where(edited)
-    length = F.char_length(line)
-    stored = different.select(place.alias("a"), length.alias("length_a"), F.explode(F.array(*stored_keys(line, max_edits))).alias("key"))
-    sought = different.select(place.alias("b"), length.alias("length_b"), F.explode(F.array(*sought_keys(line, max_edits))).alias("key"))
-    pairs = written_once(
-        stored.join(sought, "key")
-        # Lines of equal length would find each other from both sides.
-        .where("length_a < length_b OR a < b")
-        .select(F.least("a", "b").alias("early"), F.greatest("a", "b").alias("late"))
-        .distinct()
-    )
-    # The letter counts settle most pairs, before any text is put beside another.
-    counts = different.select(place.alias("place"), _letter_counts(line).alias("of"))
-    letters = different.select(place.alias("place"), F.encode("line", "UTF-32").alias("of"))
-    near = _beside(pairs, counts).where(maybe_within_edits(F.col("early_of"), F.col("late_of"), max_edits))
-    near = near.select("early", "late")
-    alike = _beside(near, letters).where(within_edits(F.col("early_of"), F.col("late_of"), max_edits))
-    alike = alike.select("late.*").union(_one_word_off(texts, long_words)).distinct()
+    sharing = _shared(firsts.select("doc_id", "number", F.explode("halves").alias("key"))).select("doc_id", "number").distinct()
+    texts = written_once(_lines(docs, firsts.where(edited & F.col("compared")).select("doc_id", "number").union(sharing)))
+    alike = _within_edits_of_earlier(texts.withColumn("words", word_count(line)).where(edited).drop("words"), max_edits, crowd)
+    alike = alike.union(_one_unit_off(texts, WORDS, long_words, 2)).distinct()
     kept = firsts.join(alike, ["doc_id", "number"], "left_anti").groupBy("doc_id").agg(F.collect_set("number").alias("kept"))
     lines = F.split("text", "\n")
-    short = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.char_length(F.get("lines", i)) < min_chars)
-    left = F.array_sort(F.array_union(short, F.coalesce("kept", F.array().cast("array<int>"))))
+    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.trim(F.get("lines", i)) == "")
+    left = F.array_sort(F.array_union(blank, F.coalesce("kept", F.array().cast("array<int>"))))
     return (
         docs.join(kept, "doc_id", "left")
         .withColumn("lines", lines)

@@ -67,10 +67,10 @@ def test_repeated_passages(spark, rows, frequent):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == expected
 
 
-@pytest.mark.parametrize("edits", [1, 2])
-def test_repeated_lines(spark, edits):
+@pytest.mark.parametrize("edits, crowd", [(1, 50), (1, 1), (2, 50)])
+def test_repeated_lines(spark, edits, crowd):
     rng = random.Random(9)
-    base = ["".join(rng.choice("abcdefg é😀") for _ in range(rng.randrange(18, 40))) for _ in range(8)]
+    base = ["".join(rng.choice("abcdefg é😀") for _ in range(rng.randrange(18, 40))) for _ in range(8)] + ["short", " "]
 
     def changed(line):
         letters = list(line)
@@ -85,17 +85,30 @@ def test_repeated_lines(spark, edits):
     for doc_id, text in rows:
         kept = []
         for line in [] if text is None else text.split("\n"):
-            if len(line) < 20 or all(edit_distance(line, other) > edits for other in seen):
+            near = (other for other in seen if min(len(line), len(other)) >= 20)
+            if not line.strip(" ") or line not in seen and all(edit_distance(line, other) > edits for other in near):
                 kept.append(line)
-            if len(line) >= 20:
-                seen.append(line)
+            seen.append(line)
         expected[doc_id] = None if text is None else "\n".join(kept)
     docs = table(spark, rows)
-    assert {r.doc_id: r.text for r in drop_repeated_lines(docs, edits).collect()} == expected
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs, edits, crowd=crowd).collect()} == expected
     whole = documents_without_repeated_lines(docs, edits)
     assert whole.columns == docs.columns and whole.count() == len(rows)
 
 
+def test_many_lines_of_one_template_and_very_long_lines(spark):
+    board = [(i, f"Posted on the board by member {i * 7:06d}") for i in range(5_000)]
+    long = " ".join(f"w{i}" for i in range(5_000))
+    rows = [*board, (30_000, long), (30_001, long.replace("w700 ", "other ")), (30_002, long.replace("w1 ", "x ").replace("w9 ", "y "))]
+    left = {r.doc_id: r.n_removed for r in drop_repeated_lines(table(spark, rows)).collect()}
+    seen, expected = set(), {30_000: 0, 30_001: 1, 30_002: 0}
+    for i, line in board:
+        near = {line[:at] + digit + line[at + 1 :] for at in range(30, 36) for digit in "0123456789"}
+        expected[i] = int(not near.isdisjoint(seen))
+        seen.add(line)
+    assert left == expected
+
+
 def test_long_lines_that_differ_in_one_word(spark):
     words = [f"word{i}" for i in range(45)]
     near, apart = [], []
