@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.plans import churn, customers, preferences, profile360, quality, reports, revisions, scores, shares, star
 from basketlens.session import new_output_dir
-from basketlens.sources.tables import distinct_lines, read_line_revisions, read_order_lines, read_table
+from basketlens.sources.tables import distinct_lines, read_line_revisions, read_order_lines, read_table, written
 from basketlens.sources.versions import read_current, replace_table
 
 AS_OF = dt.date(2025, 1, 31)
@@ -43,9 +43,7 @@ def written_lines(spark: SparkSession, tables_dir: str, columns: Sequence[str],
     re-reading the raw export and re-shuffling it for the dedupe. The write also cuts
     the lineage, so a lost executor re-reads the table rather than re-running the dedupe.
     """
-    path = new_output_dir(spark, f"{job}_lines")
-    lines_of(spark, tables_dir, columns).write.parquet(path)
-    return spark.read.parquet(path)
+    return written(lines_of(spark, tables_dir, columns), f"{job}_lines")
 
 
 BASIC = ["customer_id", "customer_name", "segment", "order_id", "order_date", "product_name", "sales", "profit", "quantity"]
@@ -253,13 +251,15 @@ def churn_risk_scores(
 ) -> DataFrame:
     """Train on the years before ``cutoff`` and score every customer known by then.
 
-    Writes the model (``model/``, a new folder per run), the scores and their quality
+    Writes the model (``model/``, a new folder per run; none if the history is too short to
+    train one), the scores and their quality
     figures below ``output``; returns the scores.
     """
     base = output or new_output_dir(spark, "churn_risk")
     lines = written_lines(spark, tables_dir, ["customer_id", "order_date"], "churn_risk")
     model = churn.train_churn_model(lines, cutoff)
-    model.save(f"{base}/model/{uuid.uuid4().hex}")
+    if not isinstance(model, float):
+        model.save(f"{base}/model/{uuid.uuid4().hex}")
     found = replace_table(churn.score_churn(lines, model, cutoff), f"{base}/scores")
     replace_table(churn.churn_quality(found), f"{base}/quality")
     return found

@@ -18,10 +18,13 @@ once, survives lost executors, and chained rankings do not re-run their inputs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.operators.selection import attach_total
 from basketlens.session import shared_root, shuffle_partitions
 
 _BUCKET = "_rt_bucket"
@@ -98,6 +101,16 @@ def _idiv(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("long")
 
 
+def _tile(position: Column, rows: Column, k: int) -> Column:
+    """The equal-count tile (1 to ``k``) of a position from 1 to ``rows``."""
+    small, larger = _idiv(rows, F.lit(k)), F.pmod(rows, F.lit(k))
+    in_larger = larger * (small + 1)
+    tile = F.when(position <= in_larger, _idiv(position - 1, small + 1) + 1).otherwise(
+        larger + _idiv(position - in_larger - 1, F.greatest(small, F.lit(1))) + 1
+    )
+    return tile.cast("int")
+
+
 def ntile_global(
     df: DataFrame,
     order_cols: list[str],
@@ -113,20 +126,40 @@ def ntile_global(
     Equals SQL ``NTILE(k) OVER (ORDER BY order_cols)`` without the single partition.
     """
     ranked = global_running_total(df, order_cols, None, "_nt_rank", total_out="_nt_n")
-    r = F.col("_nt_rank")
-    n = F.col("_nt_n")
-    q = _idiv(n, F.lit(k))
-    m = F.pmod(n, F.lit(k))
-    big = m * (q + 1)
-    tile = F.when(r <= big, _idiv(r - 1, q + 1) + 1).otherwise(
-        m + _idiv(r - big - 1, F.greatest(q, F.lit(1))) + 1
-    )
-    result = ranked.withColumn(tile_out, tile.cast("int"))
+    result = ranked.withColumn(tile_out, _tile(F.col("_nt_rank"), F.col("_nt_n"), k))
     if rank_out:
-        result = result.withColumn(rank_out, r)
+        result = result.withColumn(rank_out, F.col("_nt_rank"))
     return result.drop("_nt_rank", "_nt_n")
 
 
+def _stacked(df: DataFrame, columns: list[str], kept: list[str]) -> tuple[DataFrame, list[str]]:
+    """A row for each row of ``df`` and measure: its number ``_qm``, its value in a column of
+    its own (which keeps its exact type) and the ``kept`` columns. One scan feeds them all."""
+    values = [f"_qv{i}" for i in range(len(columns))]
+    types = [df.schema[c].dataType for c in columns]
+
+    def only(i: int) -> Column:
+        own = [(F.col(c) if i == j else F.lit(None).cast(types[j])).alias(values[j]) for j, c in enumerate(columns)]
+        return F.struct(F.lit(i).alias("_qm"), *own)
+
+    return df.select(*kept, F.inline(F.array(*map(only, range(len(columns)))))), values
+
+
+def ntiles_global(df: DataFrame, tie_key: str, measures: dict[str, str], k: int) -> DataFrame:
+    """``ntile_global`` for several measures (``{column: tile column}``) from one ranking.
+
+    Rows tied on a measure are dealt in the order of ``tie_key``, which must identify a row.
+    """
+    columns = list(measures)
+    stacked, values = _stacked(df, columns, df.columns)
+    ranked = global_running_total(stacked, ["_qm", *values, tie_key], None, "_nt_rank", total_out="_nt_n")
+    # Every measure ranks all rows, so the positions of one follow those of the one before.
+    rows = _idiv(F.col("_nt_n"), F.lit(len(columns)))
+    tile = _tile(F.col("_nt_rank") - F.col("_qm") * rows, rows, k)
+    tiles = [F.max(F.when(F.col("_qm") == i, tile)).alias(measures[c]) for i, c in enumerate(columns)]
+    return ranked.groupBy(*df.columns).agg(*tiles)
+
+
 def quantile_group(
     df: DataFrame,
     value_col: str,
@@ -149,64 +182,45 @@ def quantile_groups(df: DataFrame, specs: list[tuple[str, int, str, bool]]) -> D
     """Several tie-aware quantile groupings, ``(value_col, groups, out, reverse)`` each,
     computed in one ranking pass.
 
-    The distinct values of every measure are stacked as ``(measure, value)`` rows, each
-    measure keeping its exact type in a column of its own, and ranked once in the order
-    (measure, value). Running counts restart per measure by subtracting the counts of
-    the measures before it (a table with one row per measure).
+    The distinct values of every measure are stacked as ``(measure, value)`` rows and ranked
+    once in that order. Running counts restart per measure by subtracting the counts of the
+    measures before it (a table with one row per measure). The cuts, at most ``groups - 1``
+    values a measure, are then held against each row's own value, so no table is joined back.
     """
-    m = len(specs)
     df = materialize(df)
-    value_cols = [f"_qv{i}" for i in range(m)]
-    types = [df.schema[col].dataType for col, _, _, _ in specs]
-    parts = []
-    for i, (col, _, _, _) in enumerate(specs):
-        counted = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_qc_count"))
-        parts.append(
-            counted.select(
-                F.lit(i).alias("_qm"),
-                *[(F.col(col) if j == i else F.lit(None).cast(types[j])).alias(value_cols[j]) for j in range(m)],
-                "_qc_count",
-            )
-        )
-    values = parts[0]
-    for part in parts[1:]:
-        values = values.unionByName(part)
-    order = ["_qm", *value_cols]
-
-    def per_measure_offsets(frame: DataFrame, weight: str, prefix: str) -> DataFrame:
-        # one row per measure: bounded by len(specs)
-        totals = frame.groupBy("_qm").agg(F.sum(weight).alias(f"{prefix}_n"))
-        before = Window.orderBy("_qm").rowsBetween(Window.unboundedPreceding, -1)
-        return totals.select("_qm", f"{prefix}_n", F.coalesce(F.sum(f"{prefix}_n").over(before), F.lit(0)).alias(f"{prefix}_before"))
-
-    ranked = global_running_total(values, order, "_qc_count", "_qc_global", keep_slice="_qc_slice")
-    cum = ranked.join(F.broadcast(per_measure_offsets(ranked, "_qc_count", "_qc")), "_qm").withColumn(
-        "_qc_cum", F.col("_qc_global") - F.col("_qc_before")
-    )
-    g = F.element_at(F.array(*[F.lit(int(gr)) for _, gr, _, _ in specs]), F.col("_qm") + 1).cast("long")
+    columns = [column for column, _, _, _ in specs]
+    stacked, values = _stacked(df, columns, [])
+    present = reduce(Column.__or__, [F.col(v).isNotNull() for v in values])
+    counted = stacked.where(present).groupBy("_qm", *values).agg(F.count(F.lit(1)).alias("_qc_count"))
+    ranked = global_running_total(counted, ["_qm", *values], "_qc_count", "_qc_global")
+    # One row per measure: bounded by len(specs).
+    totals = ranked.groupBy("_qm").agg(F.sum("_qc_count").alias("_qc_n"))
+    before = Window.orderBy("_qm").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("_qm", "_qc_n", F.coalesce(F.sum("_qc_n").over(before), F.lit(0)).alias("_qc_before"))
     # Products of counts can pass the long range for large inputs, so the integer
     # arithmetic runs on decimal(38,0) with exact integral division.
     big = "decimal(38,0)"
-    with_products = (
-        cum.withColumn("_qc_a", (F.col("_qc_cum") - F.col("_qc_count")).cast(big) * g.cast(big))
-        .withColumn("_qc_b", F.col("_qc_cum").cast(big) * g.cast(big))
+    groups = F.element_at(F.array(*[F.lit(int(g)) for _, g, _, _ in specs]), F.col("_qm") + 1)
+    placed = (
+        ranked.join(F.broadcast(totals), "_qm")
+        .withColumn("_qc_cum", F.col("_qc_global") - F.col("_qc_before"))
+        .withColumn("_qc_a", (F.col("_qc_cum") - F.col("_qc_count")).cast(big) * groups.cast(big))
+        .withColumn("_qc_b", F.col("_qc_cum").cast(big) * groups.cast(big))
         .withColumn("_qc_nn", F.col("_qc_n").cast(big))
     )
-    lo = F.expr("_qc_a div _qc_nn") + 1
-    hi = F.least(F.expr("_qc_b div _qc_nn"), g - 1)
-    flagged = with_products.withColumn("_qc_is_cut", F.when(hi >= lo, 1).otherwise(0)).select(
-        *order, "_qc_slice", "_qc_is_cut"
-    )
-    through = global_running_total(flagged, order, "_qc_is_cut", "_qc_cuts_global", slice_col="_qc_slice")
-    through = through.join(F.broadcast(per_measure_offsets(flagged, "_qc_is_cut", "_qk")), "_qm")
-    grouped = through.withColumn(
-        "_qg", (F.lit(1) + F.col("_qc_cuts_global") - F.col("_qk_before") - F.col("_qc_is_cut")).cast("int")
-    )
-    top = grouped.groupBy("_qm").agg(F.max("_qg").alias("_qg_max"))
-    grouped = materialize(grouped.join(F.broadcast(top), "_qm"))
-    out_df = df
-    for i, (col, _, out, reverse) in enumerate(specs):
-        group = (F.col("_qg_max") + 1 - F.col("_qg")) if reverse else F.col("_qg")
-        table = grouped.where(F.col("_qm") == i).select(F.col(value_cols[i]).alias(col), group.cast("int").alias(out))
-        out_df = out_df.join(table, on=col, how="left")
-    return out_df
+    # A value is a cut if a multiple j * n / groups, with j below groups, falls on it.
+    is_cut = F.least(F.expr("_qc_b div _qc_nn"), groups - 1) >= F.expr("_qc_a div _qc_nn") + 1
+    found = []
+    for i, value in enumerate(values):
+        own = F.col("_qm") == i
+        found += [F.collect_set(F.when(own & is_cut, F.col(value))).alias(f"cuts{i}"), F.max(F.when(own, F.col(value))).alias(f"top{i}")]
+    cuts = attach_total(df, placed.agg(*found).select(F.struct("*").alias("_cuts")))
+
+    def group(i: int, value: Column) -> Column:
+        return F.size(F.filter(F.col("_cuts")[f"cuts{i}"], lambda cut: cut < value)) + 1
+
+    for i, (column, _, out, reverse) in enumerate(specs):
+        own = group(i, F.col(column))
+        own = group(i, F.col("_cuts")[f"top{i}"]) + 1 - own if reverse else own
+        cuts = cuts.withColumn(out, F.when(F.col(column).isNotNull(), own).cast("int"))
+    return cuts.drop("_cuts")

@@ -41,16 +41,23 @@ def with_outcome(habits: DataFrame, later: DataFrame) -> DataFrame:
     return habits.join(back, CUSTOMER, "left").withColumn("churned", F.col("_back").isNull()).drop("_back")
 
 
-def train_churn_model(lines: DataFrame, cutoff: dt.date, years: int = 2) -> PipelineModel:
+def train_churn_model(lines: DataFrame, cutoff: dt.date, years: int = 2) -> PipelineModel | float:
     """Fit a logistic regression to the customers at the same day of each of the ``years``
     before ``cutoff``, with what they did in the year that followed. No line from
-    ``cutoff`` on is read."""
+    ``cutoff`` on is read.
+
+    If the history is too short to have such customers, or all of them did the same, there is
+    nothing to tell apart: then the result is one chance for everybody, the share of those
+    that stopped with one more of either kind added."""
     examples = None
     for back in range(1, years + 1):
         day, end = (cutoff - dt.timedelta(days=365 * n) for n in (back, back - 1))
         later = lines.where((F.col("order_date") >= F.lit(day)) & (F.col("order_date") < F.lit(end)))
         part = with_outcome(buying_habits(lines, day), later)
         examples = part if examples is None else examples.unionByName(part)
+    known, stopped = examples.agg(F.count(F.lit(1)), F.count_if("churned")).first()
+    if stopped in (0, known):
+        return (stopped + 1) / (known + 2)
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
@@ -59,12 +66,14 @@ def train_churn_model(lines: DataFrame, cutoff: dt.date, years: int = 2) -> Pipe
     return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("churned").cast("double")))
 
 
-def score_churn(lines: DataFrame, model: PipelineModel, cutoff: dt.date) -> DataFrame:
+def score_churn(lines: DataFrame, model: PipelineModel | float, cutoff: dt.date) -> DataFrame:
     """Per customer that bought before ``cutoff``: churn_probability, and whether it really
     has no order from ``cutoff`` on."""
-    scored = model.transform(buying_habits(lines, cutoff)).select(
-        CUSTOMER, vector_to_array("probability")[1].alias("churn_probability")
-    )
+    habits = buying_habits(lines, cutoff)
+    if isinstance(model, float):
+        scored = habits.select(CUSTOMER, F.lit(model).alias("churn_probability"))
+    else:
+        scored = model.transform(habits).select(CUSTOMER, vector_to_array("probability")[1].alias("churn_probability"))
     return with_outcome(scored, lines.where(F.col("order_date") >= F.lit(cutoff)))
 
 

@@ -15,6 +15,7 @@ calendar (days, years) or by a dimension (ship modes, categories, places).
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,43 +48,43 @@ def _most_frequent_in_set(flag: str, value: str, out: str) -> F.Column:
     return best.getField("v").alias(out)
 
 
-def customer_keys(lines: DataFrame) -> DataFrame:
-    """Per customer, from one shuffle: distinct orders (``total_transactions``), distinct
-    non-null product names (``_names``) and the most frequent trimmed name and segment.
+def counted_keys(rows: DataFrame, keys: list[str], weight: F.Column) -> DataFrame:
+    """Per customer, from one shuffle: distinct orders (``total_transactions``), the most
+    frequent trimmed name (``_name``) and segment and, if ``keys`` has product_name, the number
+    of distinct non-null ones (``_names``).
 
-    One grouping-sets aggregate counts the (customer, order), (customer, product name),
-    (customer, name) and (customer, segment) groups together; a second aggregate per
-    customer reads each set by its grouping flag. Both aggregate partially before they
-    shuffle, so a customer with a large share of the orders is reduced map-side.
+    One grouping-sets aggregate counts the customer's rows (their ``weight``) for each of the
+    ``keys`` by itself; a second aggregate per customer reads each set by its grouping flag.
+    Both aggregate partially before they shuffle, so a customer with a large share of the
+    orders is reduced map-side.
     """
-    keyed = lines.select(CUSTOMER, "order_id", "product_name", trim_blanks("customer_name").alias("_name"), "segment")
-    sets = [[CUSTOMER, "order_id"], [CUSTOMER, "product_name"], [CUSTOMER, "_name"], [CUSTOMER, "segment"]]
-    counts = keyed.groupingSets(sets, CUSTOMER, "order_id", "product_name", "_name", "segment").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.grouping("order_id").alias("_g_order"),
-        F.grouping("product_name").alias("_g_product"),
-        F.grouping("_name").alias("_g_name"),
-        F.grouping("segment").alias("_g_segment"),
+    counts = rows.groupingSets([[CUSTOMER, key] for key in keys], CUSTOMER, *keys).agg(
+        weight.alias("_n"), *[F.grouping(key).alias(f"_g_{key}") for key in keys]
     )
+    names = F.count(F.when((F.col("_g_product_name") == 0) & F.col("product_name").isNotNull(), F.lit(1))).alias("_names")
     return counts.groupBy(CUSTOMER).agg(
-        F.count(F.when(F.col("_g_order") == 0, F.lit(1))).alias("total_transactions"),
-        F.count(F.when((F.col("_g_product") == 0) & F.col("product_name").isNotNull(), F.lit(1))).alias("_names"),
-        _most_frequent_in_set("_g_name", "_name", "customer_name"),
+        F.count(F.when(F.col("_g_order_id") == 0, F.lit(1))).alias("total_transactions"),
+        _most_frequent_in_set("_g__name", "_name", "customer_name"),
         _most_frequent_in_set("_g_segment", "segment", "customer_segment"),
+        *([names] if "product_name" in keys else []),
     )
 
 
-def customer_basic_metrics(lines: DataFrame, as_of: dt.date) -> DataFrame:
-    """Revenue, profit, orders, order and unit averages, first/last order dates and
-    days since the last order."""
-    totals = lines.groupBy(CUSTOMER).agg(
+def customer_totals(lines: DataFrame) -> DataFrame:
+    """Per customer: sums of sales, profit and units, and the first and last order date."""
+    return lines.groupBy(CUSTOMER).agg(
         F.sum("sales").alias("_revenue"),
         F.sum("profit").alias("_profit"),
         F.sum("quantity").alias("_units"),
         F.min("order_date").alias("date_first_transaction"),
         F.max("order_date").alias("date_last_transaction"),
     )
-    joined = totals.join(customer_keys(lines), CUSTOMER)
+
+
+def basic_metrics(totals: DataFrame, keys: DataFrame, as_of: dt.date) -> DataFrame:
+    """Revenue, profit, orders, order and unit averages, first/last order dates and days since
+    the last order, from ``customer_totals`` and ``counted_keys``."""
+    joined = totals.join(keys, CUSTOMER)
     revenue = F.col("_revenue").cast("double")
     profit = F.col("_profit").cast("double")
     return joined.select(
@@ -106,6 +107,13 @@ def customer_basic_metrics(lines: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def customer_basic_metrics(lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """``basic_metrics`` of distinct order lines."""
+    named = lines.withColumn("_name", trim_blanks("customer_name"))
+    keys = counted_keys(named, ["order_id", "product_name", "_name", "segment"], F.count(F.lit(1)))
+    return basic_metrics(customer_totals(lines), keys, as_of)
+
+
 def customer_dimension(lines: DataFrame) -> DataFrame:
     """One clean row per customer: most used name and segment, name variants, first
     and last order dates. Names, trimmed names and segments are counted in one
@@ -253,33 +261,38 @@ def customer_sales_growth(lines: DataFrame) -> DataFrame:
     )
 
 
-def shopper_type_columns(lines: DataFrame) -> DataFrame:
+def shopper_label(disc_qty: str, undisc_qty: str, disc_sales: str, undisc_sales: str) -> F.Column:
+    """``promotional_shopper`` if more units and more sales, or at least twice the sales, are
+    on discount; ``Regular_shopper`` otherwise."""
+    more = (F.col(disc_qty) > F.col(undisc_qty)) & (F.col(disc_sales) > F.col(undisc_sales))
+    promotional = more | (F.col(disc_sales) >= F.col(undisc_sales) * 2)
+    return F.when(promotional, F.lit("promotional_shopper")).otherwise(F.lit("Regular_shopper"))
+
+
+def shopper_type_columns(lines: DataFrame, discount_threshold: float = 0) -> DataFrame:
     """Discounted and undiscounted quantity and sales per customer with the label.
 
-    Undiscounted lines have discount 0, discounted ones discount > 0; negative
-    discounts count in neither. A customer is a ``promotional_shopper`` when it buys
-    more units and more sales on discount, or at least twice the sales on discount.
+    Undiscounted lines have a discount from 0 to ``discount_threshold``, discounted ones a
+    larger one; negative discounts count in neither. See ``shopper_label`` for the label.
     """
-    disc = F.col("discount") > 0
-    undisc = F.col("discount") == 0
+    threshold = F.lit(Decimal(str(discount_threshold)))
+    disc = F.col("discount") > threshold
+    undisc = F.col("discount").between(F.lit(0), threshold)
     sums = lines.groupBy(CUSTOMER).agg(
         F.sum(F.when(disc, F.col("quantity")).otherwise(0)).cast("long").alias("disc_qty"),
         F.sum(F.when(undisc, F.col("quantity")).otherwise(0)).cast("long").alias("undisc_qty"),
         F.sum(F.when(disc, F.col("sales")).otherwise(F.lit(0).cast("decimal(18,4)"))).alias("_disc_sales"),
         F.sum(F.when(undisc, F.col("sales")).otherwise(F.lit(0).cast("decimal(18,4)"))).alias("_undisc_sales"),
     )
-    promotional = (
-        (F.col("disc_qty") > F.col("undisc_qty")) & (F.col("_disc_sales") > F.col("_undisc_sales"))
-    ) | (F.col("_disc_sales") >= F.col("_undisc_sales") * 2)
     return sums.select(
         CUSTOMER,
         "disc_qty",
         "undisc_qty",
         F.col("_disc_sales").cast("double").alias("disc_sales"),
         F.col("_undisc_sales").cast("double").alias("undisc_sales"),
-        F.when(promotional, F.lit("promotional_shopper")).otherwise(F.lit("Regular_shopper")).alias("shopper_type"),
+        shopper_label("disc_qty", "undisc_qty", "_disc_sales", "_undisc_sales").alias("shopper_type"),
     )
 
 
-def shopper_type(lines: DataFrame) -> DataFrame:
-    return shopper_type_columns(lines)
+def shopper_type(lines: DataFrame, discount_threshold: float = 0) -> DataFrame:
+    return shopper_type_columns(lines, discount_threshold)

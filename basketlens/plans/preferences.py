@@ -18,31 +18,22 @@ from basketlens.operators.selection import argmax_cascade
 from basketlens.plans.customers import CUSTOMER
 
 
-def choice_activity(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (customer, keys): distinct orders, units and sales (exact decimal sum)."""
+def choice_activity(lines: DataFrame, keys: list[str], counted: dict[str, str] | None = None) -> DataFrame:
+    """Per (customer, keys): distinct orders, units and sales (exact decimal sum), and for each
+    ``{column: out}`` of ``counted`` the number of distinct non-null values.
+
+    ``counted`` is for columns with few values a choice (places), since these are gathered: an
+    order's few values first, then the different sets of them.
+    """
+    counted = counted or {}
     per_order = lines.groupBy(CUSTOMER, *keys, "order_id").agg(
-        F.sum("quantity").alias("_u"), F.sum("sales").alias("_s")
+        F.sum("quantity").alias("_u"), F.sum("sales").alias("_s"), *[F.collect_set(c).alias(out) for c, out in counted.items()]
     )
     return per_order.groupBy(CUSTOMER, *keys).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("_u").alias("units"),
         F.sum("_s").alias("sales"),
-    )
-
-
-def _distinct_counts(lines: DataFrame, keys: list[str], counted: dict[str, str]) -> DataFrame:
-    """Per (customer, keys): the number of distinct non-null values of each counted
-    column (``{column: out}``), all from one grouping-sets aggregate."""
-    columns = list(counted)
-    sets = [[CUSTOMER, *keys, c] for c in columns]
-    counts = lines.select(CUSTOMER, *keys, *columns).groupingSets(sets, CUSTOMER, *keys, *columns).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.grouping(c).alias(f"_g_{c}") for c in columns]
-    )
-    return counts.groupBy(CUSTOMER, *keys).agg(
-        *[
-            F.count(F.when((F.col(f"_g_{c}") == 0) & F.col(c).isNotNull(), F.lit(1))).alias(out)
-            for c, out in counted.items()
-        ]
+        *[F.size(F.array_distinct(F.flatten(F.collect_set(out)))).alias(out) for out in counted.values()],
     )
 
 
@@ -113,9 +104,7 @@ def base_region(lines: DataFrame) -> DataFrame:
 
 def base_country(lines: DataFrame, ties: bool = True) -> DataFrame:
     """Home country: most orders, most units, fewest states, fewest cities, most sales."""
-    activity = choice_activity(lines, ["country"]).join(
-        _distinct_counts(lines, ["country"], {"state": "states", "city": "cities"}), [CUSTOMER, "country"]
-    )
+    activity = choice_activity(lines, ["country"], {"state": "states", "city": "cities"})
     best = argmax_cascade(
         activity,
         [CUSTOMER],
@@ -128,9 +117,7 @@ def base_country(lines: DataFrame, ties: bool = True) -> DataFrame:
 
 def base_state(lines: DataFrame, ties: bool = True) -> DataFrame:
     """Home state (by state text): most orders, most units, fewest cities, most sales."""
-    activity = choice_activity(lines, ["state"]).join(
-        _distinct_counts(lines, ["state"], {"city": "cities"}), [CUSTOMER, "state"]
-    )
+    activity = choice_activity(lines, ["state"], {"city": "cities"})
     best = argmax_cascade(
         activity,
         [CUSTOMER],

@@ -5,9 +5,8 @@ joins from the basic metrics (every customer with lines). Components that keep t
 (favourite category, home country, state, city) contribute one row per customer here:
 the tied value smallest in binary order.
 
-The components derive from the same distinct lines. The job writes those lines once
-(``jobs.written_lines``), so the raw export is read and shuffled for the dedupe once
-for the whole profile; each component then reads only its own columns of that table.
+The components derive from two tables of sums (``plans.activity``), which are written once:
+the lines are read for these alone, and each component reads its own columns of the sums.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.functions.columns import ratio
-from basketlens.plans import customers, preferences, scores
+from basketlens.plans import activity, customers, preferences, scores
 from basketlens.plans.customers import CUSTOMER
 
 PROFILE_COLUMNS = [
@@ -81,61 +80,45 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
-def customer_facts(lines: DataFrame, as_of: dt.date) -> DataFrame:
-    """The profile columns that follow from a customer's own lines: all but the scores."""
-    parts = [
-        customers.median_days_between_orders(lines),
-        customers.shopper_type(lines).select(CUSTOMER, "shopper_type"),
-        preferences.top_spend_category(lines),
-        preferences.favorite_category(lines, ties=False),
-        preferences.favorite_ship_mode(lines),
-        preferences.base_region(lines),
-        preferences.base_country(lines, ties=False),
-        preferences.base_state(lines, ties=False),
-        preferences.base_city(lines, ties=False),
-        customers.avg_shipping_hours(lines),
-        customers.multi_product_order_pct(lines),
-        customers.customer_sales_growth(lines),
-    ]
-    profile = customers.customer_basic_metrics(lines, as_of)
-    for part in parts:
-        profile = profile.join(part, CUSTOMER, "left")
-    return profile
+def customer_360(lines: DataFrame, code_segments: DataFrame, as_of: dt.date) -> DataFrame:
+    """The one-row-per-customer profile of distinct order lines, which are read twice: for
+    the two tables of ``plans.activity``."""
+    return profile_of(activity.Activity.of(lines).written("customer_360"), code_segments, as_of)
 
 
-def customer_360(lines: DataFrame, code_segments: DataFrame, as_of: dt.date) -> DataFrame:
-    """The one-row-per-customer profile (lazy plan)."""
-    scored = scores.customer_scores(lines, code_segments, as_of)
-    return customer_facts(lines, as_of).join(scored, CUSTOMER, "left").select(*PROFILE_COLUMNS)
+def profile_of(summed: activity.Activity, code_segments: DataFrame, as_of: dt.date) -> DataFrame:
+    scored = scores.score_customers(activity.score_inputs(summed), code_segments, as_of)
+    return activity.customer_facts(summed, as_of).join(scored, CUSTOMER, "left").select(*PROFILE_COLUMNS)
 
 
 def customer_360_sql(lines: DataFrame, as_of: dt.date) -> DataFrame:
     """The warehouse-SQL composition of the profile: inner joins of the SQL-form blocks
     (NTILE scores and groups, fewest-orders location block, all tied top-spend pairs),
     so a customer with tied top-spend pairs has several rows."""
-    basic = customers.customer_basic_metrics(lines, as_of).select(
+    summed = activity.Activity.of(lines).written("customer_360_sql")
+    basic = activity.basic_metrics(summed, as_of).select(
         CUSTOMER, "customer_name", "customer_segment", "total_profit", "total_revenue", "total_transactions",
         "average_order_value", "average_order_profit", "average_products_purchased_per_order",
         "average_revenue_per_product", "average_profit_per_product", "date_first_transaction",
         "date_last_transaction", "days_last_transaction",
     )
-    rfm = scores.rfm_scores_ntile(lines, as_of).select(
+    rfm = scores.rfm_scores_ntile(summed.orders, as_of).select(
         CUSTOMER, "recency_tile", "frequency_tile", "revenue_tile", "rfm_code",
         scores.ntile_segment("recency_tile").alias("rfm_segment"),
     )
     profit = scores.profitability_group_ntile(lines).select(CUSTOMER, "profitability_group")
     blocks = [
-        preferences.base_location_sql(lines),
+        preferences.base_location_sql(summed.orders),
         customers.avg_shipping_hours_two_decimals(lines),
-        customers.multi_product_order_pct(lines),
+        customers.multi_product_order_pct(summed.baskets),
         preferences.top_spend_category_sql(lines).select(
             CUSTOMER, F.col("category").alias("sales_category"), F.col("sub_category").alias("sales_sub_category"),
             "percent_text",
         ),
         customers.shopper_type(lines).select(CUSTOMER, "shopper_type"),
-        customers.median_days_between_orders_unrounded(lines),
+        customers.median_days_between_orders_unrounded(summed.orders),
         basic,
-        customers.customer_sales_growth(lines),
+        customers.customer_sales_growth(summed.orders),
         rfm,
         profit,
     ]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import days_between, percent
-from basketlens.operators.ranking import ntile_global, quantile_group, quantile_groups
+from basketlens.operators.ranking import ntile_global, ntiles_global, quantile_group, quantile_groups
 from basketlens.operators.selection import attach_total
 from basketlens.plans.customers import CUSTOMER, order_counts
 
@@ -115,9 +115,7 @@ def rfm_scores_ntile(lines: DataFrame, as_of: dt.date, tiles: int = 5) -> DataFr
         F.col("frequency").alias("orders"),
         "_monetary",
     )
-    m = ntile_global(m, ["signed_days", CUSTOMER], tiles, "recency_tile")
-    m = ntile_global(m, ["orders", CUSTOMER], tiles, "frequency_tile")
-    m = ntile_global(m, ["_monetary", CUSTOMER], tiles, "revenue_tile")
+    m = ntiles_global(m, CUSTOMER, {"signed_days": "recency_tile", "orders": "frequency_tile", "_monetary": "revenue_tile"}, tiles)
     return m.select(
         CUSTOMER,
         "signed_days",
@@ -175,15 +173,16 @@ def profitability_group(lines: DataFrame, groups: int = 5) -> DataFrame:
     )
 
 
-def score_inputs(lines: DataFrame) -> DataFrame:
+def score_inputs(lines: DataFrame, baskets: DataFrame | None = None) -> DataFrame:
     """Per customer, what its scores are ranked on: last order date, orders, exact revenue
     and per-unit profit. None of it depends on the report date or on other customers.
 
     The RFM and profitability tables are combined with a null-safe full join on the
-    customer, so each measure covers the same customers as on its own.
+    customer, so each measure covers the same customers as on its own. Profit and units by
+    product come from ``baskets`` if given.
     """
     rfm = _rfm_totals(lines)
-    profit = customer_profitability(lines).withColumnRenamed(CUSTOMER, "_pc")
+    profit = customer_profitability(lines if baskets is None else baskets).withColumnRenamed(CUSTOMER, "_pc")
     return rfm.join(profit, rfm[CUSTOMER].eqNullSafe(profit["_pc"]), "full").select(
         F.coalesce(F.col(CUSTOMER), F.col("_pc")).alias(CUSTOMER), "_last", "frequency", "_monetary", "_profitability"
     )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from basketlens.session import new_output_dir
+
 MONEY = T.DecimalType(18, 4)
 FRACTION = T.DecimalType(4, 2)
 
@@ -123,3 +125,14 @@ def distinct_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFram
     if "row_id" not in columns:
         columns = ["row_id", *columns]
     return raw.select(*columns).distinct()
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet to a fresh folder below the shared folder, and read back.
+
+    For tables that several plans read: each then reads only its columns, and a lost executor
+    re-reads the table rather than re-running its plan.
+    """
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -99,6 +99,17 @@ def test_churn_risk_learns_from_the_past_only(spark, data_root, tmp_path):
     assert {r["customer_id"]: r["churn_probability"] for r in again.collect()} == pytest.approx(known, abs=1e-6)
 
 
+@pytest.mark.parametrize("days", [[D(2023, 11, 5), D(2024, 2, 1)], [D(2021, 5, 1), D(2023, 12, 1)], [D(2024, 5, 1)]])
+def test_churn_risk_of_short_or_uniform_histories(spark, days):
+    # The first store opened two months before the cutoff; no customer of the second one
+    # stopped; the third one has no customer yet.
+    lines = frame(spark, [line(10 * c + i, c, f"O{c}{i}", day) for c in range(4) for i, day in enumerate(days)])
+    cutoff = D(2024, 1, 1)
+    found = churn.score_churn(lines, churn.train_churn_model(lines, cutoff), cutoff).collect()
+    assert len(found) == (4 if days[0] < cutoff else 0)
+    assert all(0 < r["churn_probability"] < 1 for r in found)
+
+
 def test_year_reports_read_only_their_years(spark, data_root):
     for job in (jobs.yearly_sales_growth, jobs.ncrr):
         plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import exact_round_percent
-from basketlens.operators.ranking import global_running_total, ntile_global, quantile_group
+from basketlens.operators.ranking import global_running_total, ntile_global, ntiles_global, quantile_group, quantile_groups
 from basketlens.operators.selection import argmax_cascade, most_frequent
 
 
@@ -113,3 +113,25 @@ def test_most_frequent_ties_to_smallest(spark):
     df = spark.createDataFrame(rows, "c long, v string")
     got = {r["c"]: r["m"] for r in most_frequent(df, ["c"], "v", "m").collect()}
     assert got == {1: "A", 3: "x"}
+
+
+def test_ntiles_of_several_measures_equal_single_ones(spark):
+    rnd = random.Random(5)
+    rows = [(i, rnd.randint(0, 9), None if i % 11 == 0 else rnd.random()) for i in range(103)] + [(None, 3, 0.5)]
+    df = spark.createDataFrame(rows, "id long, x long, y double")
+    got = ntiles_global(df, "id", {"x": "tx", "y": "ty"}, 7).collect()
+    for column, tile in (("x", "tx"), ("y", "ty")):
+        single = {r["id"]: r["t"] for r in ntile_global(df, [column, "id"], 7, "t").collect()}
+        assert {r["id"]: r[tile] for r in got} == single
+
+
+def test_quantile_groups_of_several_measures(spark):
+    rnd = random.Random(6)
+    rows = [(i, rnd.randint(0, 40), None if i % 9 == 0 else rnd.random(), None) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, x long, y double, z date")
+    got = {r["id"]: r for r in quantile_groups(df, [("x", 4, "gx", False), ("y", 6, "gy", True), ("z", 3, "gz", True)]).collect()}
+    of_x, of_y = brute_groups([r[1] for r in rows], 4), brute_groups([r[2] for r in rows], 6)
+    top = max(of_y.values())
+    for i, x, y, _ in rows:
+        assert (got[i]["gx"], got[i]["gy"], got[i]["gz"]) == (of_x[x], None if y is None else top + 1 - of_y[y], None)
+    assert not quantile_groups(df.limit(0), [("x", 4, "gx", False)]).collect()

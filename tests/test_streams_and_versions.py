@@ -4,11 +4,12 @@ All order lines are made up for the tests."""
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.plans import profile360
+from basketlens.plans import profile360, revisions
 from basketlens.sources.tables import LINE_REVISIONS_SCHEMA
 from basketlens.sources.versions import read_current, replace_table
 from basketlens.streaming import refresh, streams
@@ -93,3 +94,38 @@ def test_unreadable_progress_stops_the_refresh(spark, tmp_path):
     (tmp_path / "progress" / "v=4" / "part-0.parquet").write_bytes(b"not a table")  # made up for the test
     with pytest.raises(Exception):
         refresh.committed(spark, str(tmp_path))
+
+
+def test_refresh_takes_corrected_lines_out_and_adds_them_anew(spark, tmp_path):
+    state = str(tmp_path / "state")
+    codes = spark.createDataFrame([(c, f"Seg {c}") for c in range(111, 556)], "rfm_code int, rfm_segment string")
+    days = [T0 + dt.timedelta(days=n) for n in range(4)]
+    rows = [
+        line(i, i % 5, f"O{i // 2}", D(2023, 1 + i % 12, 1 + i % 28), sales=str(7 + i * i % 60), quantity=1 + i % 4, profit=str(i % 9 - 3),
+             ship_date=D(2024, 1, 3), product_id=i % 6, product_name=f"P{i % 4}", sub_category=f"S{i % 3}", city=f"C{i % 3}",
+             discount="0.2" if i % 3 else "0", loaded_at=days[i % 3])
+        for i in range(60)
+    ] + [line(100, 9, "Z", D(2024, 3, 3), loaded_at=days[0])]
+    lines = frame(spark, [*rows, *rows[:5]])
+
+    def change(number, row_id, day, kind="update", ship_mode=None, ship_date=None):
+        new = (3, Decimal("0.10"), Decimal("99"), Decimal("-4")) if kind == "update" else (None,) * 4
+        return (number, row_id, day, kind, *new, ship_date, ship_mode)
+
+    changes = [
+        change(1, 0, days[0]), change(2, 0, days[1], ship_mode="Express"), change(3, 6, days[1], ship_date=D(2024, 2, 9)),
+        change(4, 100, days[2], "delete"),  # the only line of its customer
+        change(5, 5, days[1]),  # comes a day before its line
+        change(6, 9, days[3], "delete"), change(7, 777, days[3]), change(6, 9, days[3], "delete"),
+    ]
+    feed = spark.createDataFrame(changes, LINE_REVISIONS_SCHEMA)
+    for day in days:
+        refresh.refresh(spark, lines, feed, codes, state, day, day, D(2024, 8, 1))
+        seen = revisions.apply_line_revisions(
+            lines.where(F.col("loaded_at") <= F.lit(day)).distinct(), feed.where(F.col("revised_at") <= F.lit(day))
+        )
+        want = profile360.customer_360(seen, codes, D(2024, 8, 1)).collect()
+        assert sorted(refresh.read_profile(spark, state).collect(), key=str) == sorted(want, key=str)
+    assert len(want) == 5
+    # The last refresh had one deleted line to look at.
+    assert spark.read.parquet(f"{state}/changed_lines").count() == 1
