@@ -15,10 +15,11 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from basketlens.plans import churn, customers, preferences, profile360, quality, reports, revisions, scores, shares, star
 from basketlens.session import new_output_dir
+from basketlens.sources import months
 from basketlens.sources.tables import distinct_lines, read_line_revisions, read_order_lines, read_table, written
 from basketlens.sources.versions import read_current, replace_table
 
@@ -234,8 +235,12 @@ def filter_customers_360(profile: DataFrame, customer_ids: DataFrame) -> DataFra
 # ---------------------------------------------------------------- reports
 
 
-def yearly_sales_growth(spark: SparkSession, tables_dir: str, years: Sequence[int] = GROWTH_YEARS) -> DataFrame:
-    return reports.yearly_sales_growth(lines_of(spark, tables_dir, ["order_date", "sales"]), years)
+def yearly_sales_growth(
+    spark: SparkSession, tables_dir: str, years: Sequence[int] = GROWTH_YEARS, by_month: str | None = None
+) -> DataFrame:
+    """``by_month`` names a table of ``load_order_months`` to read instead of the raw export."""
+    lines = months.read_months(spark, by_month) if by_month else lines_of(spark, tables_dir, ["order_date", "sales"])
+    return reports.yearly_sales_growth(lines, years)
 
 
 def sales_growth_by_region(spark: SparkSession, tables_dir: str, years: Sequence[int] = GROWTH_YEARS) -> DataFrame:
@@ -269,8 +274,12 @@ def churn_by_segment(spark: SparkSession, tables_dir: str, cutoff: dt.date = CHU
     return reports.churn_by_segment(lines_of(spark, tables_dir, ["customer_id", "order_date", "segment"]), cutoff)
 
 
-def ncrr(spark: SparkSession, tables_dir: str, years: Sequence[int] = RETENTION_YEARS) -> DataFrame:
-    return reports.ncrr(lines_of(spark, tables_dir, ["customer_id", "order_date", "sales"]), years[0], years[1])
+def ncrr(
+    spark: SparkSession, tables_dir: str, years: Sequence[int] = RETENTION_YEARS, by_month: str | None = None
+) -> DataFrame:
+    """``by_month`` names a table of ``load_order_months`` to read instead of the raw export."""
+    lines = months.read_months(spark, by_month) if by_month else lines_of(spark, tables_dir, ["customer_id", "order_date", "sales"])
+    return reports.ncrr(lines, years[0], years[1])
 
 
 def ncrr_strict(spark: SparkSession, tables_dir: str, years: Sequence[int] = RETENTION_YEARS) -> DataFrame:
@@ -355,6 +364,7 @@ def database_report_run(
     else:
         codes = read_table(spark, tables_dir, "rfm_code_segments")
         profile = replace_table(profile360.customer_360(lines, codes, as_of), new_output_dir(spark, "customer_360"))
+    orders = shares.OrderCounts.of(lines)
     frames = {
         "yearly_sales_growth": reports.yearly_sales_growth(lines, GROWTH_YEARS),
         "churn_rate": reports.churn_rate(lines, CHURN_CUTOFF),
@@ -366,15 +376,15 @@ def database_report_run(
         "high_priced_order_pct": reports.high_priced_order_pct(lines),
         "high_priced_band": reports.high_priced_band(lines),
         "shopper_type_share": reports.shopper_type_share_of(profile),
-        "ship_mode_order_share": shares.ship_mode_order_share(lines),
-        "segment_order_share": shares.segment_order_share(lines),
-        "segment_sales_share": shares.segment_sales_share(lines),
-        "segment_quantity_share": shares.segment_quantity_share(lines),
-        "top_regions_by_orders": shares.top_regions_by_orders(lines),
-        "top_countries_by_orders": shares.top_countries_by_orders(lines),
-        "top_states_in_country": shares.top_states_in_country(lines),
-        "top_city_in_state": shares.top_city_in_state(lines),
-        "top_cities_by_orders": shares.top_cities_by_orders(lines),
+        "ship_mode_order_share": shares.ship_mode_order_share(orders),
+        "segment_order_share": shares.segment_order_share(orders),
+        "segment_sales_share": shares.segment_sales_share(orders.by(["segment"])),
+        "segment_quantity_share": shares.segment_quantity_share(orders.by(["segment"])),
+        "top_regions_by_orders": shares.top_regions_by_orders(orders),
+        "top_countries_by_orders": shares.top_countries_by_orders(orders),
+        "top_states_in_country": shares.top_states_in_country(orders),
+        "top_city_in_state": shares.top_city_in_state(orders),
+        "top_cities_by_orders": shares.top_cities_by_orders(orders),
         "top_categories_by_orders": shares.top_categories_by_orders(lines),
         "top_subcategories_in_category": shares.top_subcategories_in_category(lines),
         "top_products_by_orders": shares.top_products_by_orders(lines),
@@ -470,6 +480,21 @@ def ingest_order_lines(spark: SparkSession, tables_dir: str, output: str | None
     return quality.ingest(lines_of(spark, tables_dir), f"{base}/order_lines_clean", f"{base}/order_lines_quarantine")[0]
 
 
+def load_order_months(
+    spark: SparkSession, tables_dir: str, table: str, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """Write the clean lines to ``table``, partitioned by order month, and return all of it.
+
+    With ``first`` and ``last`` (the first and the last day of months) only these months are
+    read from the export and replaced, as when late lines have come in for them.
+    """
+    raw = read_order_lines(spark, tables_dir)
+    if first or last:
+        raw = months.in_dates(raw, first or dt.date.min, last or dt.date.max)
+    months.replace_months(quality.clean_lines(distinct_lines(raw)), table)
+    return months.read_months(spark, table)
+
+
 def quarantine_invalid_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Run the ingestion and return the quarantine table it wrote."""
     base = output or new_output_dir(spark, "ingest")
@@ -534,10 +559,12 @@ def apply_line_revisions(spark: SparkSession, tables_dir: str, output: str | Non
     """Write the current line table and the count of revisions naming unknown lines
     (side output) next to it; return the current lines read back."""
     base = output or new_output_dir(spark, "revisions")
-    lines = lines_by_row(spark, tables_dir)
-    revs = read_line_revisions(spark, tables_dir)
-    replace_table(revisions.unknown_revisions(lines, revs), f"{base}/unknown_revisions")
-    return replace_table(revisions.apply_line_revisions(lines, revs), f"{base}/order_lines_current")
+    counted = Observation("revisions")
+    current = revisions.apply_and_count_unknown(lines_by_row(spark, tables_dir), read_line_revisions(spark, tables_dir), counted)
+    written_lines = replace_table(current, f"{base}/order_lines_current")
+    unknown = spark.createDataFrame([(counted.get["unknown_revisions"] or 0,)], "unknown_revisions long")
+    replace_table(unknown, f"{base}/unknown_revisions")
+    return written_lines
 
 
 def customer_totals_after_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,18 +22,23 @@ def choice_activity(lines: DataFrame, keys: list[str], counted: dict[str, str] |
     """Per (customer, keys): distinct orders, units and sales (exact decimal sum), and for each
     ``{column: out}`` of ``counted`` the number of distinct non-null values.
 
-    ``counted`` is for columns with few values a choice (places), since these are gathered: an
-    order's few values first, then the different sets of them.
+    Everything that is counted is a grouping set of one aggregate, so the lines are read once
+    and reduced before they are shuffled.
     """
     counted = counted or {}
-    per_order = lines.groupBy(CUSTOMER, *keys, "order_id").agg(
-        F.sum("quantity").alias("_u"), F.sum("sales").alias("_s"), *[F.collect_set(c).alias(out) for c, out in counted.items()]
-    )
-    return per_order.groupBy(CUSTOMER, *keys).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("_u").alias("units"),
-        F.sum("_s").alias("sales"),
-        *[F.size(F.array_distinct(F.flatten(F.collect_set(out)))).alias(out) for out in counted.values()],
+    sums = [F.sum("quantity").alias("_u"), F.sum("sales").alias("_s")]
+    if counted:
+        columns = ["order_id", *counted]
+        groups = lines.groupingSets([[CUSTOMER, *keys, c] for c in columns], CUSTOMER, *keys, *columns)
+        groups = groups.agg(*sums, *[F.grouping(c).alias(f"_g_{c}") for c in columns])
+    else:
+        groups = lines.groupBy(CUSTOMER, *keys, "order_id").agg(*sums, F.lit(0).alias("_g_order_id"))
+    of_order = F.col("_g_order_id") == 0
+    return groups.groupBy(CUSTOMER, *keys).agg(
+        F.count_if(of_order).alias("orders"),
+        F.sum(F.when(of_order, F.col("_u"))).alias("units"),
+        F.sum(F.when(of_order, F.col("_s"))).alias("sales"),
+        *[F.count_if((F.col(f"_g_{c}") == 0) & F.col(c).isNotNull()).alias(out) for c, out in counted.items()],
     )
 
 

@@ -18,11 +18,12 @@ from basketlens.functions.columns import as_double, days_between, percent, ratio
 from basketlens.operators.ranking import global_running_total
 from basketlens.operators.selection import attach_total
 from basketlens.plans.customers import CUSTOMER, customer_segment, shopper_type_columns
+from basketlens.sources.months import in_dates
 
 
 def _in_years(lines: DataFrame, first: int, last: int) -> DataFrame:
     """The lines ordered in the calendar years ``first`` to ``last``; the range reaches the scan."""
-    return lines.where(F.col("order_date").between(F.lit(dt.date(first, 1, 1)), F.lit(dt.date(last, 12, 31))))
+    return in_dates(lines, dt.date(first, 1, 1), dt.date(last, 12, 31))
 
 
 def _growth_columns(by_year: str, year: str) -> list[Column]:

@@ -9,6 +9,8 @@ aggregates broadcast to the groups.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +33,63 @@ def distinct_total(lines: DataFrame, key: list[str], out: str) -> DataFrame:
     return lines.select(*key).distinct().agg(F.count(F.lit(1)).cast("long").alias(out))
 
 
+#: The groups that the business report counts orders by.
+REPORTED = (["ship_mode"], ["segment"], ["region"], ["country"], ["country", "state"], ["state", "city"], ["city"])
+
+
+@dataclass(frozen=True)
+class OrderCounts:
+    """Distinct orders, sales and units for several groupings, from one pass over the lines.
+
+    Takes the place of the lines in every share of orders below.
+    """
+
+    counts: DataFrame
+    groups: tuple[list[str], ...]
+
+    @classmethod
+    def of(cls, lines: DataFrame, groups: tuple[list[str], ...] = REPORTED) -> OrderCounts:
+        """Counts and writes the groups, and the store as a whole. One aggregate covers all
+        groupings by order and one counts the orders, so no group is gathered in a task."""
+        dims = list(dict.fromkeys(d for group in groups for d in group))
+        # Most lines of an order agree in all of these.
+        orders = lines.groupBy(*ORDER_KEY, *dims).agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))
+        sets = [[*group, *ORDER_KEY] for group in (*groups, [])]
+        per_order = orders.groupingSets(sets, *dims, *ORDER_KEY).agg(
+            F.grouping_id(*dims, *ORDER_KEY).alias("grouping"), F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity")
+        )
+        counts = per_order.groupBy("grouping", *dims).agg(
+            F.count(F.lit(1)).alias("orders"), F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity")
+        )
+        return cls(materialize(counts), groups)
+
+    def by(self, group: list[str]) -> DataFrame:
+        """The ``group``'s columns with orders, sales and quantity; one row for no columns."""
+        dims = [c for c in self.counts.columns if c not in ("grouping", "orders", "sales", "quantity")]
+        left_out = "".join("0" if d in group else "1" for d in dims) + "0" * len(ORDER_KEY)
+        return self.counts.where(F.col("grouping") == int(left_out, 2)).select(*group, "orders", "sales", "quantity")
+
+
+def _orders_by(lines: DataFrame | OrderCounts, dims: list[str]) -> DataFrame:
+    if isinstance(lines, OrderCounts):
+        return lines.by(dims).select(*dims, "orders")
+    return distinct_count_by(lines, dims, ORDER_KEY, "orders")
+
+
+def _all_orders(lines: DataFrame | OrderCounts) -> DataFrame:
+    """One row: the store's number of orders, as ``_all``."""
+    if isinstance(lines, OrderCounts):
+        return lines.by([]).agg(F.coalesce(F.sum("orders"), F.lit(0)).alias("_all"))
+    return distinct_total(lines, ORDER_KEY, "_all")
+
+
 def _rounded_share(measure: str, total: str) -> Column:
     return exact_round_percent(F.col(measure), F.col(total), half_even=True).cast("double")
 
 
 def order_share(lines: DataFrame, dim: str) -> DataFrame:
     """Orders per ``dim`` value and their percentage of all orders, rounded half to even."""
-    counts = distinct_count_by(lines, [dim], ORDER_KEY, "orders")
-    out = attach_total(counts, distinct_total(lines, ORDER_KEY, "_all"))
+    out = attach_total(_orders_by(lines, [dim]), _all_orders(lines))
     return out.select(dim, "orders", _rounded_share("orders", "_all").alias("percentage"))
 
 
@@ -71,10 +122,9 @@ def segment_quantity_share(lines: DataFrame) -> DataFrame:
 def top_by_orders(lines: DataFrame, dims: list[str], n: int, within: list[str] | None = None) -> DataFrame:
     """Top ``n`` ``dims`` groups by distinct orders (within each ``within`` group when
     given), ties to the smallest name; percentage of all orders of the store."""
-    counts = distinct_count_by(lines, dims, ORDER_KEY, "orders")
     leaf = [d for d in dims if d not in (within or [])]
-    kept = top_n(counts, n, [("orders", "desc")], leaf, within=within)
-    out = attach_total(kept, distinct_total(lines, ORDER_KEY, "_all"))
+    kept = top_n(_orders_by(lines, dims), n, [("orders", "desc")], leaf, within=within)
+    out = attach_total(kept, _all_orders(lines))
     return out.select(*dims, "orders", percent("orders", "_all").alias("percentage"))
 
 
