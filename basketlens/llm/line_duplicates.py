@@ -119,6 +119,9 @@ class Units:
 WORDS, LETTERS = Units(letters=False), Units(letters=True)
 
 
+_REST = "struct<before: int, behind: int, key: bigint>"
+
+
 def rests(line: Column, units: Units, least: int, parts: int, doubling: bool = False) -> Column:
     """A line without one of its ``parts``, for each part: how many units stand before and
     behind it, and a hash of these. Two lines of at least ``least`` units that differ in one of
@@ -127,7 +130,7 @@ def rests(line: Column, units: Units, least: int, parts: int, doubling: bool = F
     What stands before the missing part is counted from the front and what stands behind it
     from the end, in parts of the shorter line; so a line has rests for its own length and for
     that of a line one unit shorter. With ``doubling``, parts are cut to lengths that double
-    with the line's, and both are mostly the same.
+    with the line's, so that both are mostly the same, and only the hashes are returned.
     """
 
     def size(count: Column) -> Column:
@@ -139,12 +142,12 @@ def rests(line: Column, units: Units, least: int, parts: int, doubling: bool = F
     def without(number: int, part: Column) -> Column:
         before, behind = part * number, part * (parts - 1 - number)
         key = F.xxhash64(F.lit(number), part, units.first(line, before), units.last(line, behind))
-        return F.struct(before.alias("before"), behind.alias("behind"), key.alias("key"))
+        return key if doubling else F.struct(before.alias("before"), behind.alias("behind"), key.alias("key"))
 
     count = units.count(line)
     own, shorter = ([without(i, size(n)) for i in range(parts)] for n in (count, count - 1))
     both = F.when((count > least) & (size(count) != size(count - 1)), F.array(*own, *shorter)).otherwise(F.array(*own))
-    return F.when(count >= least, both).otherwise(F.array_remove(F.array(own[0]), own[0]))
+    return F.when(count >= least, both).otherwise(F.array().cast(f"array<{'bigint' if doubling else _REST}>"))
 
 
 def _shared(keys: DataFrame) -> DataFrame:
@@ -262,7 +265,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     line = F.col("line")
     compared = F.char_length(line) >= min_chars
-    halves = F.transform(rests(line, WORDS, long_words, 2, doubling=True), lambda rest: rest["key"])
+    halves = rests(line, WORDS, long_words, 2, doubling=True)
     first = F.struct("doc_id", "number", compared.alias("compared"), word_count(line).alias("words"), F.when(compared, halves).alias("halves"))
     # First places of all different lines, by a 128-bit hash; the text itself stays behind.
     firsts = written_once(

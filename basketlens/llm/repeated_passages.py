@@ -25,6 +25,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from basketlens.llm.common import map_documents, texts_of, written_once
 
@@ -50,6 +51,13 @@ def word_codes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(crc32, words), np.uint32, len(words))
 
 
+def window_checks(words: list[bytes], window: int) -> np.ndarray:
+    """A second hash of each run of ``window`` words, independent of their codes: different
+    words may have the same code, and must not count as equal for that."""
+    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    return (_chained(hashes, window) >> np.uint64(32)).astype(np.uint32)
+
+
 def anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The prefix that each window is filed under, and the place where it starts."""
     prefixes = _chained(codes, PREFIX)
@@ -83,7 +91,8 @@ def _prefixes(docs: DataFrame, window: int) -> DataFrame:
 
 def _suffixes(docs: DataFrame, window: int, slots: int) -> DataFrame:
     """The windows of ``docs`` under repeated prefixes, as runs of neighbours with their word
-    codes. Rows without words are windows already known to stand earlier."""
+    codes, followed by the windows' checks. Rows without words are windows already known to stand
+    earlier."""
 
     def of(batch: pa.RecordBatch) -> dict:
         rows: list[tuple] = []
@@ -92,21 +101,22 @@ def _suffixes(docs: DataFrame, window: int, slots: int) -> DataFrame:
         texts = texts_of(batch)
         for i in np.argsort(lists[0], kind="stable"):
             doc_id, repeated, frequent = (column[i] for column in lists)
-            codes = word_codes(texts[i].split())
+            words = texts[i].split()
+            codes, checks = word_codes(words), window_checks(words, window)
             prefixes, places = anchors(codes, window)
             first, last = _runs(np.diff(places) != 0)
             named = prefixes[first]
             for run in np.flatnonzero(np.isin(named, np.array(repeated, np.int64))):
                 a, b = int(first[run]), int(last[run])
-                rows.append((int(named[run]) % slots, doc_id, a, b - a + 1, codes[a : b + window].tobytes()))
+                rows.append((int(named[run]) % slots, doc_id, a, b - a + 1, codes[a : b + window].tobytes() + checks[a : b + 1].tobytes()))
             for run in np.flatnonzero(np.isin(named, np.array(frequent, np.int64))):
                 starts = np.arange(first[run], last[run] + 1)
                 often_at.append(np.stack([np.full(len(starts), doc_id), starts], axis=1))
-                often_codes.append(sliding_window_view(codes, window)[starts])
+                often_codes.append(np.hstack([sliding_window_view(codes, window)[starts], checks[starts, None]]))
         if often_at:
             at, codes = np.concatenate(often_at), np.concatenate(often_codes)
-            _, first, same = np.unique(codes.view(f"S{4 * window}").ravel(), return_index=True, return_inverse=True)
-            longer = _chained(codes[first].ravel(), window)[::window].view(np.int64) % slots
+            _, first, same = np.unique(codes.view(f"S{4 * window + 4}").ravel(), return_index=True, return_inverse=True)
+            longer = _chained(codes[first].ravel(), window + 1)[:: window + 1].view(np.int64) % slots
             rows += [(int(slot), int(at[i, 0]), int(at[i, 1]), 1, codes[i].tobytes()) for slot, i in zip(longer, first)]
             rest = np.setdiff1d(np.arange(len(at)), first)
             rows += [(int(d % slots), int(d), a, b - a, None) for d, a, b in zip(*_spans(at[rest]))]
@@ -135,9 +145,11 @@ def _later_places(window: int):
         if len(docs):
             # Where each window's words begin, and its place in its document.
             inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            lengths = counts + window - 1
-            suffixes = sliding_window_view(words, window)[np.repeat(np.cumsum(lengths) - lengths, counts) + inside]
-            order = np.argsort(suffixes.view(f"S{4 * window}").ravel(), kind="stable")
+            lengths = 2 * counts + window - 1
+            begins = np.repeat(np.cumsum(lengths) - lengths, counts) + inside
+            checks = words[begins + np.repeat(counts, counts) + window - 1]
+            suffixes = np.hstack([sliding_window_view(words, window)[begins], checks[:, None]])
+            order = np.argsort(suffixes.view(f"S{4 * window + 4}").ravel(), kind="stable")
             at = np.stack([np.repeat(docs, counts), np.repeat(starts, counts) + inside], axis=1)
             # Sorted neighbours that share all words are leaves of one deep node. Leaves keep
             # the order of the corpus, so all but the first stand earlier, too.

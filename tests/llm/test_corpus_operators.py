@@ -67,6 +67,15 @@ def test_repeated_passages(spark, rows, frequent):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == expected
 
 
+def test_words_with_equal_checksums_are_no_repeat(spark):
+    same = " ".join(f"w{i}" for i in range(19))
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    rows = [(1, f"{same} plumless"), (2, f"{same} buckeroo"), (3, f"{same} buckeroo end")]
+    for frequent in (1000, 1):
+        found = remove_repeated_passages(table(spark, rows), frequent=frequent).collect()
+        assert {r.doc_id: r.n_removed for r in found} == {1: 0, 2: 0, 3: 20}
+
+
 @pytest.mark.parametrize("edits, crowd", [(1, 50), (1, 1), (2, 50)])
 def test_repeated_lines(spark, edits, crowd):
     rng = random.Random(9)
