@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.common import number_within, written_once
@@ -42,28 +42,43 @@ class CapacityTree:
         return node, self.bins[node].pop()
 
 
-def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
-    """The bin of each item: largest first, each into the tightest bin that holds it, or a
-    new one. Bins are numbered from 0. No item may exceed ``capacity``."""
-    tree, bins, placed = CapacityTree(capacity), 0, [0] * len(sizes)
-    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
-        found = tree.take_tightest(sizes[i])
-        if found is None:
-            found, bins = (capacity, bins), bins + 1
-        placed[i] = found[1]
-        tree.add(found[0] - sizes[i], found[1])
-    return placed
+def best_fit_decreasing(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
+    """Places for ``counts[size]`` items of each size, as runs (size, first, last, bin) of the
+    items of a size, counted from 0.
 
-
-def _pack_into(sizes: list[int], shards: int) -> list[int]:
+    Largest first, each item goes into the tightest bin that holds it, or into a new one. A bin
+    that was the tightest for an item stays so for others of its size as long as they fit, so
+    these are placed at once. Bins are numbered from 0. No size may exceed ``capacity``.
+    """
+    tree, bins, runs = CapacityTree(capacity), 0, []
+    for size in sorted(counts, reverse=True):
+        placed = 0
+        while placed < counts[size]:
+            room, at = tree.take_tightest(size) or (capacity, bins)
+            bins = max(bins, at + 1)
+            here = min(counts[size] - placed, room // size)
+            runs.append((size, placed, placed + here - 1, at))
+            tree.add(room - here * size, at)
+            placed += here
+    return runs
+
+
+def _pack_into(counts: dict[int, int], shards: int) -> list[tuple[int, int, int, int]]:
     """Best-fit-decreasing bins with the least capacity, in steps, that needs ``shards`` bins."""
-    even = max(math.ceil(sum(sizes) / shards), max(sizes))
+    even = max(math.ceil(sum(size * n for size, n in counts.items()) / shards), max(counts))
     slack = max(1, even >> 16)
-    placed = best_fit_decreasing(sizes, even)
-    while max(placed) >= shards:
-        placed = best_fit_decreasing(sizes, even + slack)
+    runs = best_fit_decreasing(counts, even)
+    while max(at for *_, at in runs) >= shards:
+        runs = best_fit_decreasing(counts, even + slack)
         slack *= 2
-    return placed
+    return runs
+
+
+def _packed_size(size: Column) -> Column:
+    """The size that packing reckons with: above 64 KB, rounded up to its first 13 bits. So the
+    number of different sizes is bounded, whatever the number and size of the groups."""
+    step = F.pow(F.lit(2), F.greatest(F.lit(0), F.length(F.bin(size)) - 17) + F.when(size >= 1 << 16, 4).otherwise(0)).cast("long")
+    return (F.ceil(size / step) * step).cast("long")
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, grain: int = 512) -> DataFrame:
@@ -71,10 +86,9 @@ def shard_documents(docs: DataFrame, shards: int = 8, grain: int = 512) -> DataF
 
     Returns doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, shard and slot (the
     place in the shard, from 0 without gaps). Documents with equal texts are one indivisible
-    group; only a group larger than a whole shard is split. Groups of less than
-    1 / (shards * grain) of all bytes are first poured together by hash into as many
-    parcels, so that the driver packs at most about three times shards * grain items,
-    however many documents there are.
+    group; only a group larger than a whole shard is split, into parts of 1 / (shards * grain)
+    of all bytes. Every group is placed by its size: the driver packs the number of groups of
+    each size, and the groups of a size are told apart by their rank.
     A null text has no bytes; other columns are ignored; an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
@@ -88,21 +102,19 @@ def shard_documents(docs: DataFrame, shards: int = 8, grain: int = 512) -> DataF
     )
     total = rows.agg(F.sum("size")).first()[0] or 0
     capacity, unit = max(1, math.ceil(total / shards)), max(1, total // (shards * grain))
-    groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"))
-    # Fewer than shards * grain groups can be above a unit, so this side stays small.
-    large = F.broadcast(groups.where(F.col("bytes") > unit))
-    parts = F.when(F.col("bytes") > capacity, F.ceil(F.col("bytes") / unit)).otherwise(1)
-    parcels = rows.join(large, "group", "left").select(
-        "doc_id",
-        "size",
-        "text_crc32",
-        F.when(F.col("bytes").isNull(), F.pmod("group", F.lit(shards * grain))).otherwise(F.col("group")).alias("item"),
-        F.when(F.col("bytes").isNull(), -1).otherwise(F.pmod(F.xxhash64("doc_id"), parts)).cast("int").alias("part"),
-    )
-    items = parcels.groupBy("item", "part").agg(F.sum("size").alias("bytes")).orderBy("item", "part").collect()
-    placed = _pack_into([r["bytes"] for r in items], shards) if items else []
-    table = docs.sparkSession.createDataFrame(
-        [(r["item"], r["part"], shard) for r, shard in zip(items, placed)], "item long, part int, shard int"
-    )
-    dealt = parcels.join(F.broadcast(table), ["item", "part"]).drop("item", "part")
+    groups = written_once(rows.groupBy("group").agg(F.sum("size").alias("bytes")))
+    # Fewer than ``shards`` groups can be larger than a shard, so this side stays small.
+    large = groups.where(F.col("bytes") > capacity).select("group", F.ceil(F.col("bytes") / unit).alias("parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.lit(0)).cast("int")
+    parted = rows.join(F.broadcast(large), "group", "left").withColumn("part", part).drop("parts")
+    of_large = parted.join(F.broadcast(large), "group", "left_semi").groupBy("group", "part").agg(F.sum("size").alias("bytes"))
+    whole = groups.where(F.col("bytes") <= capacity).select("group", F.lit(0).alias("part"), "bytes")
+    items = written_once(whole.union(of_large).withColumn("packed", _packed_size(F.col("bytes"))))
+    counts = {r["packed"]: r["count"] for r in items.groupBy("packed").count().collect()}
+    runs = _pack_into(counts, shards) if counts else []
+    table = docs.sparkSession.createDataFrame(runs, "of long, first long, last long, shard int")
+    ranked = number_within(items, "packed", F.pmod("group", F.lit(256)), ["group", "part"], "rank")
+    here = (F.col("packed") == F.col("of")) & F.col("rank").between(F.col("first"), F.col("last"))
+    placed = written_once(ranked.join(F.broadcast(table), here).select("group", "part", "shard"))
+    dealt = written_once(parted.join(placed, ["group", "part"]).drop("group", "part"))
     return number_within(dealt, "shard", F.pmod(F.xxhash64("doc_id"), F.lit(256)), ["doc_id"], "slot")

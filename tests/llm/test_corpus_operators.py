@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -178,7 +178,6 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_shards(spark, rows):
-    assert best_fit_decreasing([5, 4, 3, 3, 2, 1], 6) == [0, 1, 2, 2, 1, 0]
     found = shard_documents(table(spark, rows), shards=4).collect()
     by_id, loads, slots, places = dict(rows), [0] * 4, defaultdict(list), defaultdict(set)
     for r in found:
@@ -191,6 +190,26 @@ def test_shards(spark, rows):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and all(len(p) == 1 for p in places.values())
 
 
+def test_best_fit_decreasing_against_a_search_through_all_bins():
+    rng = random.Random(2)
+    assert best_fit_decreasing({5: 1, 4: 1, 3: 2, 2: 1, 1: 1}, 6) == [(5, 0, 0, 0), (4, 0, 0, 1), (3, 0, 1, 2), (2, 0, 0, 1), (1, 0, 0, 0)]
+    for capacity in (40, 97, 1000):
+        sizes = [rng.randrange(1, 41) for _ in range(400)]
+        rooms = []
+        for size in sorted(sizes, reverse=True):
+            fitting = [i for i, room in enumerate(rooms) if room >= size]
+            best = min(fitting, key=lambda i: rooms[i], default=None)
+            if best is None:
+                rooms.append(capacity - size)
+            else:
+                rooms[best] -= size
+        runs, left = best_fit_decreasing(Counter(sizes), capacity), defaultdict(lambda: capacity)
+        for size, first, last, at in runs:
+            left[at] -= size * (last - first + 1)
+        assert sorted(left.values()) == sorted(rooms)
+        assert sum(last - first + 1 for _, first, last, _ in runs) == len(sizes)
+
+
 def test_a_group_larger_than_a_shard_is_split(spark):
     found = shard_documents(table(spark, [(i, "same") for i in range(400)] + [(400, "other")]), shards=4)
     assert {r["count"] for r in found.groupBy("shard").count().collect()} <= set(range(90, 112))
