@@ -266,7 +266,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
     line = F.col("line")
     compared = F.char_length(line) >= min_chars
     halves = rests(line, WORDS, long_words, 2, doubling=True)
-    first = F.struct("doc_id", "number", compared.alias("compared"), word_count(line).alias("words"), F.when(compared, halves).alias("halves"))
+    first = F.struct("doc_id", "number", compared.alias("compared"), word_count(line).alias("words"), halves.alias("halves"))
     # First places of all different lines, by a 128-bit hash; the text itself stays behind.
     firsts = written_once(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -277,7 +277,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
     )
     # A single changed character of a long line is also a changed word (or two words made one).
     edited = F.col("words") <= long_words if max_edits == 1 else F.lit(True)
-    sharing = _shared(firsts.select("doc_id", "number", F.explode("halves").alias("key"))).select("doc_id", "number").distinct()
+    sharing = _shared(firsts.where("compared").select("doc_id", "number", F.explode("halves").alias("key"))).select("doc_id", "number").distinct()
     texts = written_once(_lines(docs, firsts.where(edited & F.col("compared")).select("doc_id", "number").union(sharing)))
     alike = _within_edits_of_earlier(texts.withColumn("words", word_count(line)).where(edited).drop("words"), max_edits, crowd)
     alike = alike.union(_one_unit_off(texts, WORDS, long_words, 2)).distinct()
