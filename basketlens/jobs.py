@@ -16,12 +16,13 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import types as T
 
-from basketlens.plans import churn, customers, preferences, profile360, quality, reports, revisions, scores, shares, star
+from basketlens.plans import churn, customers, history, preferences, profile360, quality, reports, revisions, scores, shares, star
 from basketlens.session import new_output_dir
 from basketlens.sources import months
 from basketlens.sources.tables import distinct_lines, read_line_revisions, read_order_lines, read_table, written
-from basketlens.sources.versions import read_current, replace_table
+from basketlens.sources.versions import read_current, read_or_empty, replace_table
 
 AS_OF = dt.date(2025, 1, 31)
 CHURN_CUTOFF = dt.date(2024, 1, 1)
@@ -247,6 +248,30 @@ def sales_growth_by_region(spark: SparkSession, tables_dir: str, years: Sequence
     return reports.sales_growth_by_region(lines_of(spark, tables_dir, ["region", "order_date", "sales"]), years)
 
 
+def yearly_sales_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.yearly_sales_bridge(lines_of(spark, tables_dir, ["customer_id", "order_date", "sales"]))
+
+
+def customer_month_history(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write every customer's months, replacing the table of an earlier run in ``output``."""
+    lines = lines_of(spark, tables_dir, ["customer_id", "order_id", "order_date", "sales", "profit"])
+    return replace_table(history.customer_month_history(lines), output or new_output_dir(spark, "customer_months"))
+
+
+CLOSINGS = T.StructType([T.StructField("month", T.DateType()), T.StructField("reported_sales", T.DecimalType(28, 4))])
+
+
+def month_end_close(spark: SparkSession, tables_dir: str, output: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Write the closing figure of each month that is closed by ``now`` (the present time if not
+    given) to ``closings`` below ``output``, and compare the figures with today's lines. Figures
+    that are written already are kept, whatever the lines say now."""
+    closings = f"{output or new_output_dir(spark, 'month_end_close')}/closings"
+    figures = written(history.month_end_close(lines_of(spark, tables_dir), read_line_revisions(spark, tables_dir)), "month_end_figures")
+    due = history.closings_to_write(figures, read_or_empty(spark, closings, CLOSINGS), now or dt.datetime.now(dt.timezone.utc))
+    due.write.mode("append").parquet(closings)
+    return history.with_closings(figures, read_or_empty(spark, closings, CLOSINGS))
+
+
 def churn_rate(spark: SparkSession, tables_dir: str, cutoff: dt.date = CHURN_CUTOFF) -> DataFrame:
     return reports.churn_rate(lines_of(spark, tables_dir, ["customer_id", "order_date"]), cutoff)
 

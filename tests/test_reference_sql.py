@@ -15,7 +15,7 @@ KEY_LEN = {
     "top_states_in_country": 2, "top_subcategories_in_category": 2, "geo_drilldown_order_share": 5,
     "validate_catalog": 3, "quarantine_invalid_lines": 2, "discount_margin_by_subcategory": 3,
     "monthly_sales_by_category": 2, "sales_growth_by_region": 2, "first_year_cohort_retention": 2,
-    "shopper_type_by_segment": 2, "category_affinity": 2,
+    "shopper_type_by_segment": 2, "category_affinity": 2, "customer_month_history": 2,
 }
 DATASETS = ["sf0.01", "odd"]
 

@@ -3,6 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from basketlens import jobs
 from basketlens.plans import revisions
 from basketlens.sources.tables import LINE_REVISIONS_SCHEMA
 
@@ -82,3 +85,17 @@ def test_summaries_fold_in_any_split(spark):
     a = revisions.summarize_revisions(revisions.known_revisions(lines, revs.where("revision_id % 2 = 0")))
     b = revisions.summarize_revisions(revisions.known_revisions(lines, revs.where("revision_id % 2 = 1")))
     assert sorted(revisions.merge_summaries(a, b).collect()) == sorted(whole.collect())
+
+
+def test_a_closed_month_keeps_its_figure(spark, data_root, tmp_path):
+    sf, out = f"{data_root}/sf0.001", str(tmp_path)
+    early, late = dt.datetime(2023, 7, 7, tzinfo=dt.timezone.utc), dt.datetime(2023, 7, 8, tzinfo=dt.timezone.utc)
+    figures = {r["month"]: r["reported_sales"] for r in jobs.month_end_close(spark, sf, output=out, now=early).collect()}
+    closings = spark.read.parquet(f"{out}/closings")
+    assert closings.agg(F.max("month")).first()[0] == dt.date(2023, 5, 1)
+    # A figure that was written by an earlier run (made up here) stays as it is.
+    other = str(tmp_path / "other")
+    spark.createDataFrame([(dt.date(2023, 6, 1), Decimal("1.0000"))], jobs.CLOSINGS).write.parquet(f"{other}/closings")
+    again = {r["month"]: r["reported_sales"] for r in jobs.month_end_close(spark, sf, output=other, now=late).collect()}
+    assert again == figures | {dt.date(2023, 6, 1): Decimal("1.0000")}
+    assert spark.read.parquet(f"{other}/closings").groupBy("month").count().where("count > 1").isEmpty()
