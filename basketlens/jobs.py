@@ -15,7 +15,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from basketlens.plans import churn, customers, history, preferences, profile360, quality, reports, revisions, scores, shares, star
@@ -584,12 +584,11 @@ def apply_line_revisions(spark: SparkSession, tables_dir: str, output: str | Non
     """Write the current line table and the count of revisions naming unknown lines
     (side output) next to it; return the current lines read back."""
     base = output or new_output_dir(spark, "revisions")
-    counted = Observation("revisions")
-    current = revisions.apply_and_count_unknown(lines_by_row(spark, tables_dir), read_line_revisions(spark, tables_dir), counted)
-    written_lines = replace_table(current, f"{base}/order_lines_current")
-    unknown = spark.createDataFrame([(counted.get["unknown_revisions"] or 0,)], "unknown_revisions long")
-    replace_table(unknown, f"{base}/unknown_revisions")
-    return written_lines
+    revs = read_line_revisions(spark, tables_dir)
+    # Copies of a line don't matter here, so only the row ids of the export are read again.
+    row_ids = read_order_lines(spark, tables_dir).select("row_id")
+    replace_table(revisions.unknown_revisions(row_ids, revs), f"{base}/unknown_revisions")
+    return replace_table(revisions.apply_line_revisions(lines_by_row(spark, tables_dir), revs), f"{base}/order_lines_current")
 
 
 def customer_totals_after_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

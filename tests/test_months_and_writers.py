@@ -75,7 +75,7 @@ def test_shared_order_counts_give_the_same_shares(spark, data_root, dataset):
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_unknown_revisions_are_counted_while_writing(spark, data_root, tmp_path, dataset):
+def test_unknown_revisions_are_counted_beside_the_current_lines(spark, data_root, tmp_path, dataset):
     tables = f"{data_root}/{dataset}"
     current = jobs.apply_line_revisions(spark, tables, output=str(tmp_path))
     want = revisions.unknown_revisions(jobs.lines_by_row(spark, tables), read_line_revisions(spark, tables)).first()[0]
