@@ -52,33 +52,22 @@ def global_running_total(
     out: str = "running_total",
     total_out: str | None = None,
     buckets: int | None = None,
-    slice_col: str | None = None,
-    keep_slice: str | None = None,
 ) -> DataFrame:
     """Add the inclusive running sum of ``weight`` (1 per row if None) in the global
     ascending order of ``order_cols``.
 
     ``order_cols`` must identify a row (add a key column to break ties), otherwise rows
     that tie get an arbitrary order among themselves. ``weight`` must be non-negative.
-    ``total_out`` optionally names a column holding the grand total. ``keep_slice``
-    keeps the slice id of each row under that name; passing it back as ``slice_col``
-    to a later running total over the same rows and order skips the range partitioning.
+    ``total_out`` optionally names a column holding the grand total.
     """
     spark = df.sparkSession
     weight_col = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     in_slice = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if slice_col is None:
-        source = df.withColumn(_WEIGHT, weight_col).persist(StorageLevel.MEMORY_AND_DISK)
-        ranged = source.repartitionByRange(buckets or shuffle_partitions(spark), *order).withColumn(
-            _BUCKET, F.spark_partition_id()
-        )
-        local = materialize(ranged.withColumn(_LOCAL, F.sum(_WEIGHT).over(in_slice)))
-        source.unpersist()
-    else:
-        local = df.withColumn(_WEIGHT, weight_col).withColumn(_BUCKET, F.col(slice_col)).withColumn(
-            _LOCAL, F.sum(_WEIGHT).over(in_slice)
-        )
+    source = df.withColumn(_WEIGHT, weight_col).persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(buckets or shuffle_partitions(spark), *order).withColumn(_BUCKET, F.spark_partition_id())
+    local = materialize(ranged.withColumn(_LOCAL, F.sum(_WEIGHT).over(in_slice)))
+    source.unpersist()
     # One row per slice: bounded by the number of range partitions, so a single
     # ordered window and a broadcast are both safe here.
     slice_totals = local.groupBy(_BUCKET).agg(F.sum(_WEIGHT).alias("_rt_slice_total"))
@@ -91,8 +80,6 @@ def global_running_total(
     result = local.join(F.broadcast(offsets), _BUCKET).withColumn(out, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
     if total_out:
         result = result.withColumn(total_out, F.col(_TOTAL).cast("long"))
-    if keep_slice:
-        result = result.withColumn(keep_slice, F.col(_BUCKET))
     return result.drop(_BUCKET, _WEIGHT, _LOCAL, _OFFSET, _TOTAL)
 
 
