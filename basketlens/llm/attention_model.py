@@ -60,6 +60,19 @@ class AttentionModel:
             context, step,
         )
 
+    def _tensors(self) -> list[np.ndarray]:
+        return [self.asks, self.keys, self.values, self.own, self.distance, self.out, self.bias]
+
+    def parameters(self) -> np.ndarray:
+        """All parameters, one behind the other."""
+        return np.concatenate([p.ravel() for p in self._tensors()])
+
+    def with_parameters(self, values: np.ndarray) -> AttentionModel:
+        """A model of the same shape with copies of these ``parameters``."""
+        tensors = self._tensors()
+        parts = np.split(values, np.cumsum([p.size for p in tensors])[:-1])
+        return AttentionModel(*[v.reshape(p.shape).copy() for v, p in zip(parts, tensors)], self.context, self.step)
+
     def _run(self, inputs: np.ndarray) -> tuple:
         seen, asked = inputs, inputs[:, self.context :]
         back = np.arange(self.context, self.context + self.step)[:, None] - np.arange(self.context + self.step)
@@ -151,7 +164,7 @@ class AttentionModel:
         windows is passed more often, for ``least_steps`` steps."""
         rng, turn = np.random.default_rng(seed), 0
         passes = max(passes, -(-least_steps // -(-len(inputs) // batch)))
-        parameters = [self.asks, self.keys, self.values, self.own, self.distance, self.out, self.bias]
+        parameters = self._tensors()
         means, squares = ([np.zeros_like(p) for p in parameters] for _ in range(2))
         last = max(1, passes * -(-len(inputs) // batch))
         for _ in range(passes):
@@ -168,9 +181,9 @@ class AttentionModel:
 
 def _gathered(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """The ``values`` summed up by their row."""
-    rows, values = rows.ravel(), values.reshape(rows.size, -1)
+    rows, values = rows.ravel().astype(np.min_scalar_type(size)), values.reshape(rows.size, -1)
     order = np.argsort(rows, kind="stable")
-    first = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    first = np.flatnonzero(np.diff(rows[order].astype(np.int64), prepend=-1))
     total = np.zeros((size, values.shape[1]), np.float32)
     total[rows[order[first]]] = np.add.reduceat(values[order], first, axis=0)
     return total

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 from zlib import crc32
 
@@ -28,7 +28,10 @@ from basketlens.llm.tokens import word_ids
 END = 50256  # the vocabulary's free id, which ends a text
 IDS = END + 1
 _INPUTS = 4096  # ids that the model tells apart when it reads
-_SLICE = 512  # tokens that are learned from in one piece
+_SLICE = 512  # tokens of one starting slice
+_PIECE = 1 << 16  # numbers of a sum that one row holds
+_BATCH, _RATE = 512, 0.003  # windows and pace of a gradient step over the corpus
+_CLASSES, _GROUPS = 256, 96  # classes of ids, and how many of them are shared
 _RARE = 0.01  # added to an id's count within its class
 _BLOCK = "block long, doc_ids array<bigint>, held array<boolean>, sizes array<int>, tokens long, words binary, codes binary, ids binary, id_counts binary"
 
@@ -97,6 +100,13 @@ class Block:
         texts = np.cumsum(self.sizes) - self.sizes
         return self.ids[at], (ends - lengths)[texts]
 
+    def learned_stream(self) -> tuple[np.ndarray, np.ndarray]:
+        """``stream`` of the texts that are not held out."""
+        ids, starts = self.stream()
+        lengths = np.diff(np.append(starts, len(ids)))
+        kept = lengths[~self.held]
+        return ids[np.repeat(~self.held, lengths)], np.cumsum(kept) - kept
+
 
 def _blocks(docs: DataFrame, ranks_file: str, block_words: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,25 +181,66 @@ def corpus_word_counts(blocks: DataFrame, slots: int) -> DataFrame:
     return listed.groupBy("slot").applyInArrow(sums, "block long, slot long, known binary, tokens long, different long")
 
 
+def _corpus_sum(blocks: DataFrame, function, length: int) -> np.ndarray:
+    """The sum of ``length`` numbers over all tasks; ``function`` gives those of a task's blocks.
+
+    The numbers are added up in Spark, piece by piece, so the driver gets one row a piece."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
+        total, task = function(map(Block.from_row, rows)), TaskContext.get().partitionId()
+        if total is not None:
+            for at in range(0, length, _PIECE):
+                yield pa.RecordBatch.from_pydict({"piece": [at], "task": [task], "numbers": [_packed(total[at : at + _PIECE].astype(np.float64))]})
+
+    def added(pieces: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(_unpacked(numbers.as_py())) for numbers in pieces.sort_by("task")["numbers"])
+        return pa.table({"piece": pieces["piece"][:1], "numbers": [total.tobytes()]})
+
+    found = blocks.mapInArrow(run, "piece long, task long, numbers binary").groupBy("piece").applyInArrow(added, "piece long, numbers binary")
+    total = np.zeros(length)
+    for row in found.collect():
+        total[row["piece"] : row["piece"] + _PIECE] = np.frombuffer(row["numbers"])
+    return total
+
+
 def _id_counts(blocks: DataFrame) -> np.ndarray:
     """How often each subword id stands in all texts that are not held out."""
 
-    def count(row: dict) -> dict:
-        block = Block.from_row(row)
-        found = np.bincount(block.ids, np.repeat(block.learned(), block.id_counts), IDS)
-        met = np.flatnonzero(found)
-        return {"id": met, "count": found[met].astype(np.int64)}
+    def count(found: Iterable[Block]) -> np.ndarray:
+        return sum((np.bincount(b.ids, np.repeat(b.learned(), b.id_counts), IDS) for b in found), np.zeros(IDS))
+
+    return _corpus_sum(blocks, count, IDS)
+
 
-    counted = _over_blocks(blocks, count, pa.schema([("id", pa.int64()), ("count", pa.int64())]), "id long, count long")
-    counts = np.zeros(IDS)
-    for row in counted.groupBy("id").agg(F.sum("count").alias("count")).collect():
-        counts[row["id"]] = row["count"]
-    return counts
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """The place of each id by its count, from 0."""
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    return rank
+
+
+def _neighbours(blocks: DataFrame, counts: np.ndarray, single: int) -> np.ndarray:
+    """For each of the most frequent ids, how often each of the ``single`` first ones (or any
+    other) stands before it and after it in all texts that are not held out."""
+    rank, width = _ranks(counts), 2 * (single + 1)
+
+    def count(found: Iterable[Block]) -> np.ndarray:
+        total = np.zeros(_INPUTS * width, np.int64)
+        for block in found:
+            ids, starts = block.learned_stream()
+            ranked, before = rank[ids], rank[_before(ids, starts)]
+            for one, other, side in ((ranked, before, 0), (before, ranked, single + 1)):
+                known = one < _INPUTS
+                total += np.bincount(one[known] * width + side + np.minimum(other[known], single), minlength=len(total))
+        return total
+
+    return _corpus_sum(blocks, count, _INPUTS * width).reshape(_INPUTS, width)
 
 
 def _sample(blocks: DataFrame, share: float) -> list[np.ndarray]:
-    """About a ``share`` of the texts that are not held out, in slices of up to 512 ids. The
-    first id of each is the one before the slice."""
+    """About a ``share`` of the texts that are not held out, in slices of up to 512 ids, from
+    which learning starts. The first id of each is the one before the slice."""
 
     def choose(row: dict) -> dict:
         block, out = Block.from_row(row), {"doc_id": [], "slice": [], "ids": []}
@@ -209,19 +260,12 @@ def _sample(blocks: DataFrame, share: float) -> list[np.ndarray]:
     return [np.frombuffer(r["ids"], np.uint16).astype(np.int64) for r in rows]
 
 
-def id_classes(counts: np.ndarray, slices: list[np.ndarray], classes: int, groups: int) -> np.ndarray:
+def id_classes(counts: np.ndarray, described: np.ndarray, classes: int, groups: int) -> np.ndarray:
     """A class for each id: the most frequent ids have their own, the others share ``groups``
-    classes with ids that have similar neighbours in the ``slices``."""
+    classes with ids that have similar neighbours (``described``, see ``_neighbours``)."""
     order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
     single = classes - groups
-    found = np.minimum(rank, single)
-    described = np.zeros((_INPUTS, 2 * (single + 1)))
-    for ids in slices:
-        for one, other, side in ((ids[1:], ids[:-1], 0), (ids[:-1], ids[1:], single + 1)):
-            known = rank[one] < _INPUTS
-            np.add.at(described, (rank[one[known]], side + found[other[known]]), 1)
+    found = np.minimum(_ranks(counts), single)
     described, weight = described[single:], counts[order[single:_INPUTS], None] + 1e-9
     described = np.sqrt(described / np.maximum(described.sum(axis=1, keepdims=True), 1))
     centres = described[:groups].copy()
@@ -235,6 +279,13 @@ def id_classes(counts: np.ndarray, slices: list[np.ndarray], classes: int, group
     return found
 
 
+def _before(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The id before each one; END at the start of a text."""
+    before = np.roll(ids, 1)
+    before[starts] = END
+    return before
+
+
 @dataclass
 class SubwordModel:
     """Chances of subword ids: of their classes by ``attention``, of an id within its class by
@@ -246,8 +297,8 @@ class SubwordModel:
     log_share: np.ndarray
 
     @classmethod
-    def fit(cls, counts: np.ndarray, slices: list[np.ndarray], classes: int = 256, groups: int = 96, passes: int = 3) -> SubwordModel:
-        of = id_classes(counts, slices, classes, groups)
+    def started(cls, counts: np.ndarray, of: np.ndarray, slices: list[np.ndarray], classes: int, passes: int = 3) -> SubwordModel:
+        """With a first guess of the attention from ``slices``; ``of`` has the class of each id."""
         share = (counts + _RARE) / np.bincount(of, counts + _RARE, classes)[of]
         inputs = np.empty(IDS, np.int64)
         inputs[np.argsort(-counts, kind="stable")] = np.minimum(np.arange(IDS) + 1, _INPUTS - 1)
@@ -261,11 +312,31 @@ class SubwordModel:
     def _windows(self, before: np.ndarray, after: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return windows(self.inputs[before], self.classes[after], starts, self.attention.context, self.attention.step)
 
+    def taught(self, blocks: DataFrame) -> SubwordModel:
+        """The model after it has learned from every text that is not held out.
+
+        Each task takes gradient steps over all its blocks, from the same parameters; the changes
+        are averaged over the tasks by the number of ids that they learned from."""
+        start = self.attention.parameters()
+        shared = blocks.sparkSession.sparkContext.broadcast((self, start))
+
+        def learn(found: Iterable[Block]) -> np.ndarray | None:
+            (model, before), seen = shared.value, 0
+            attention = model.attention.with_parameters(before)
+            for block in found:
+                ids, starts = block.learned_stream()
+                if len(ids):
+                    attention.train(*model._windows(_before(ids, starts), ids, starts), passes=1, batch=_BATCH, rate=_RATE, least_steps=0)
+                    seen += len(ids)
+            return np.append((attention.parameters() - before) * np.float64(seen), seen) if seen else None
+
+        *change, seen = _corpus_sum(blocks, learn, len(start) + 1)
+        change = np.array(change) / max(seen, 1)
+        return replace(self, attention=self.attention.with_parameters((start + change).astype(np.float32)))
+
     def log10_chances(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The log10 probability of each text; text i has the ids from ``starts[i]`` on."""
-        before = np.concatenate([[END], ids[:-1]])
-        before[starts] = END
-        chances = self.attention.log_chances(*self._windows(before, ids, starts)).sum(axis=1)
+        chances = self.attention.log_chances(*self._windows(_before(ids, starts), ids, starts)).sum(axis=1)
         count = -(-np.diff(np.append(starts, len(ids))) // self.attention.step)
         total = np.add.reduceat(chances, np.cumsum(count) - count) + np.add.reduceat(self.log_share[ids], starts)
         return total / np.log(10)
@@ -285,8 +356,9 @@ def score_documents(
     Returns doc_id, held_out, n_tokens (words and one end), n_known (those that the learned
     texts have), train_tokens, base_score (word counts c with 0.1 added, out of all words) and
     score (causal self-attention over subword ids). Letters A-Z count as lower case.
-    The word counts and the subword counts cover the whole corpus. The attention model itself
-    is fitted on the driver to slices with about ``sample_tokens`` subword ids, chosen by a hash.
+    Word counts, subword counts, classes of subwords and the attention model are all learned
+    from every such document. Only the starting point of the attention model's gradient steps
+    comes from slices with about ``sample_tokens`` subword ids, chosen by a hash.
     The vocabulary is ``byte_bpe_multi_50k.tiktoken`` in ``tokenizer_dir``, which defaults to
     the environment variable TOKENIZER_DIR.
     A null or empty text has only the end; a null ``held_out`` is false; repeated rows are
@@ -301,7 +373,10 @@ def score_documents(
     totals = known.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("different"), F.lit(0)).alias("different")).first()
     train_tokens, log_all = totals["tokens"], np.log10(totals["tokens"] + 0.1 * (totals["different"] + 1))
     slices = _sample(blocks, sample_tokens / max(size["tokens"] or 0, 1))
-    shared = docs.sparkSession.sparkContext.broadcast(SubwordModel.fit(_id_counts(blocks), slices))
+    counts = _id_counts(blocks)
+    classes = id_classes(counts, _neighbours(blocks, counts, _CLASSES - _GROUPS), _CLASSES, _GROUPS)
+    model = SubwordModel.started(counts, classes, slices, _CLASSES).taught(blocks)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(packed: pa.Table, found: pa.Table) -> pa.Table:
         block = Block.from_row(packed.to_pylist()[0])

@@ -2,6 +2,7 @@
 made up here."""
 
 import math
+import os
 import random
 import re
 import zlib
@@ -12,11 +13,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.llm import language_model
 from basketlens.llm.attention_model import PAD, AttentionModel, windows
 from basketlens.llm.collocations import find_collocations
 from basketlens.llm.count_automaton import CountAutomaton
 from basketlens.llm.filter_audit import audit_filters, packed_outcomes, unpacked
-from basketlens.llm.language_model import score_documents
+from basketlens.llm.language_model import SubwordModel, score_documents
 
 # Columns whose names the operators might use themselves.
 SCHEMA = "doc_id long, text string, lang string, held boolean, part string, of string, words int, size long"
@@ -153,6 +155,25 @@ def test_document_scores(spark, docs):
     assert len({round(r.score, 6) for r in found if r.n_tokens == 1 and r.n_known}) == 1
 
 
+def test_the_model_learns_from_every_text_that_is_not_held_out(spark):
+    texts = [(i, i % 3 == 0, "blue sky " * 60 if i % 3 else "held words ") for i in range(90)]
+    docs = spark.createDataFrame(texts, "doc_id long, held boolean, text string").repartition(3)
+    ranks_file = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+    blocks = language_model._blocks(docs, ranks_file, 300).localCheckpoint()
+    learned = [language_model.Block.from_row(row.asDict()).learned_stream()[0] for row in blocks.collect()]
+    counts = language_model._id_counts(blocks)
+    near = language_model._neighbours(blocks, counts, 160)
+    # Every learned id has one before it, and no held-out text is looked at.
+    assert near[:, :161].sum() == near[:, 161:].sum() == sum(map(len, learned))
+    classes = language_model.id_classes(counts, near, 256, 96)
+    start = SubwordModel.started(counts, classes, [], 256)
+    found = language_model.Block.from_row(blocks.first().asDict())
+    ids, starts = found.learned_stream()
+    assert len(starts) == (~found.held).sum()
+    # No text is in a starting slice here, so all that is learned comes from the pass over the corpus.
+    assert start.taught(blocks).log10_chances(ids, starts).sum() > 0.99 * start.log10_chances(ids, starts).sum()
+
+
 def test_every_place_is_in_one_window_and_sees_only_what_is_before_it():
     lengths = [1, 5, 31, 64, 7]
     starts = np.cumsum([0, *lengths[:-1]])
