@@ -17,24 +17,40 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import as_double, exact_round_percent, percent
 from basketlens.operators.ranking import materialize
 from basketlens.operators.selection import argmax_cascade, attach_total, top_n
-from basketlens.plans.customers import CUSTOMER
+from basketlens.plans.customers import CUSTOMER, order_mark
 
 ORDER_KEY = ["customer_id", "order_id"]
 PRODUCT_ORDER_KEY = ["product_id", "customer_id", "order_id"]
 
 
+def _mark(dims: list[str], key: list[str]) -> str:
+    return order_mark([*dims, *[c for c in key if c not in ORDER_KEY]])
+
+
 def distinct_count_by(lines: DataFrame, dims: list[str], key: list[str], out: str) -> DataFrame:
-    """Number of distinct ``key`` tuples per ``dims`` group."""
+    """Number of distinct ``key`` tuples per ``dims`` group: a sum, if the lines are marked."""
+    mark = _mark(dims, key)
+    if mark in lines.columns:
+        return lines.groupBy(*dims).agg(F.sum(mark).cast("long").alias(out))
     return lines.select(*dims, *key).distinct().groupBy(*dims).agg(F.count(F.lit(1)).cast("long").alias(out))
 
 
 def distinct_total(lines: DataFrame, key: list[str], out: str) -> DataFrame:
     """One-row frame: number of distinct ``key`` tuples."""
+    if _mark([], key) in lines.columns:
+        return lines.agg(F.coalesce(F.sum(_mark([], key)), F.lit(0)).cast("long").alias(out))
     return lines.select(*key).distinct().agg(F.count(F.lit(1)).cast("long").alias(out))
 
 
 #: The groups that the business report counts orders by.
 REPORTED = (["ship_mode"], ["segment"], ["region"], ["country"], ["country", "state"], ["state", "city"], ["city"])
+#: What the report counts by order, for ``plans.activity`` to mark.
+REPORTED_MARKS = [*REPORTED, ["product_name"], ["product_id"], ["category", "product_id"], ["category", "sub_category", "product_id"]]
+
+
+def _grouping(dims: list[str], group: list[str]) -> int:
+    """The grouping id of ``group`` among ``dims`` and the columns of an order."""
+    return int("".join("0" if d in group else "1" for d in dims) + "0" * len(ORDER_KEY), 2)
 
 
 @dataclass(frozen=True)
@@ -52,6 +68,8 @@ class OrderCounts:
         """Counts and writes the groups, and the store as a whole. One aggregate covers all
         groupings by order and one counts the orders, so no group is gathered in a task."""
         dims = list(dict.fromkeys(d for group in groups for d in group))
+        if all(order_mark(group) in lines.columns for group in (*groups, [])):
+            return cls(materialize(cls._of_marked(lines, groups, dims)), groups)
         # Most lines of an order agree in all of these.
         orders = lines.groupBy(*ORDER_KEY, *dims).agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))
         sets = [[*group, *ORDER_KEY] for group in (*groups, [])]
@@ -63,11 +81,22 @@ class OrderCounts:
         )
         return cls(materialize(counts), groups)
 
+    @staticmethod
+    def _of_marked(lines: DataFrame, groups: tuple[list[str], ...], dims: list[str]) -> DataFrame:
+        """The same counts as sums of the marks, which are reduced before they are shuffled."""
+        sets = [*groups, []]
+        marks = [F.sum(order_mark(group)).alias(f"_{i}") for i, group in enumerate(sets)]
+        sums = lines.groupingSets(sets, *dims).agg(
+            # As if the order's columns were grouped by as well.
+            (F.grouping_id(*dims) * 2 ** len(ORDER_KEY)).alias("grouping"), *marks, F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity")
+        )
+        orders = F.coalesce(*[F.when(F.col("grouping") == _grouping(dims, group), F.col(f"_{i}")) for i, group in enumerate(sets)])
+        return sums.select("grouping", *dims, orders.alias("orders"), "sales", "quantity")
+
     def by(self, group: list[str]) -> DataFrame:
         """The ``group``'s columns with orders, sales and quantity; one row for no columns."""
         dims = [c for c in self.counts.columns if c not in ("grouping", "orders", "sales", "quantity")]
-        left_out = "".join("0" if d in group else "1" for d in dims) + "0" * len(ORDER_KEY)
-        return self.counts.where(F.col("grouping") == int(left_out, 2)).select(*group, "orders", "sales", "quantity")
+        return self.counts.where(F.col("grouping") == _grouping(dims, group)).select(*group, "orders", "sales", "quantity")
 
 
 def _orders_by(lines: DataFrame | OrderCounts, dims: list[str]) -> DataFrame:
