@@ -23,6 +23,7 @@ from basketlens.llm.count_automaton import CountAutomaton, spelled
 
 UNKNOWN = "und"
 _TASK_WORDS = 1_500_000  # words that a task gathers before it builds automata
+_AT_ONCE = 400_000  # paths that a task unites at a time
 _SAMPLED = 200  # sampled sequences for each range
 _END = b"."
 _FOLD = bytes(ord(_END) if i in b".,;:!?\n\v\f\r" else i for i in range(256))
@@ -102,20 +103,22 @@ def _cells(borders: list[tuple], depth: int):
 def _counted(depth: int, least: int):
     """Unite a range's automata and return the phrases that their states stand for.
 
-    The first and the last state after each number of words may go on in another range, so
-    these are returned with any weight, to be summed up. The row without words has the number
-    of all places.
+    A range is united piece by piece. The first and the last state after each number of words
+    may go on in another piece or range, so these are returned with any weight, to be summed
+    up. The rows without words have the number of all places.
     """
 
     def run(cells: pa.Table) -> pa.Table:
         out = {"lang": [], "phrase": [], "words": [], "occurrences": []}
-        parts = defaultdict(list)
-        for cell in cells.to_pylist():
+        parts, shared = defaultdict(list), {}
+        for i in range(cells.num_rows):
+            cell = cells.slice(i, 1).to_pylist()[0]
             lang = cell.pop("lang")
             del cell["part"]
-            parts[lang].append(CountAutomaton.from_bytes(**cell, depth=depth))
-        for lang, automata in parts.items():
-            whole = CountAutomaton.union(automata)
+            automaton = CountAutomaton.from_bytes(**cell, depth=depth)
+            automaton.words = [shared.setdefault(word, word) for word in automaton.words]
+            parts[lang].append(automaton)
+        for lang, whole in ((lang, whole) for lang, automata in parts.items() for whole in CountAutomaton.unions(automata, _AT_ONCE)):
             found = [(b"", 0, int(whole.weights.sum()))]
             for length in range(1, depth + 1):
                 paths, totals = whole.states(length)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,6 +57,20 @@ class CountAutomaton:
         rows = [np.fromiter(map(place.__getitem__, p.words), np.int32, len(p.words))[p.paths] for p in parts]
         return cls.of(words, np.concatenate(rows), np.concatenate([p.weights for p in parts]))
 
+    @classmethod
+    def unions(cls, parts: Sequence[CountAutomaton], most: int) -> Iterator[CountAutomaton]:
+        """The ``union`` of the ``parts`` as several automata in order, each made of about
+        ``most`` paths, so that only one of them needs room at a time."""
+        count = sum(len(part.paths) for part in parts) // most + 1
+        middles = [(part, part.paths[len(part.paths) * (2 * i + 1) // (2 * count)]) for part in parts if len(part.paths) for i in range(count)]
+        points = sorted(tuple(part.words[i] for i in path) for part, path in middles)
+        borders = sorted({points[len(points) * i // count] for i in range(1, count)})
+        cuts = [[0, *(part.place_of(border)[0] for border in borders), len(part.paths)] for part in parts]
+        for i in range(len(borders) + 1):
+            pieces = [part.cut(at[i], at[i + 1]) for part, at in zip(parts, cuts) if at[i] < at[i + 1]]
+            if pieces:
+                yield cls.union(pieces)
+
     def _opens(self) -> np.ndarray:
         """For each path, the first place at which it leaves the path before it."""
         differs = self.paths[1:] != self.paths[:-1]

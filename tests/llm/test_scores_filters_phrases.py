@@ -127,6 +127,17 @@ def test_automata_add_up():
     assert {tuple(whole.words[i] for i in whole.paths[p, :2]): t for p, t in zip(paths, totals)} == begun
 
 
+def test_automata_are_united_piece_by_piece():
+    rng = np.random.default_rng(4)
+    words = [b"", *(b"w%03d" % i for i in range(200))]
+    parts = [CountAutomaton.of(words, rng.integers(0, 201, (3000, 3)).astype(np.int32), np.ones(3000, np.int64)) for _ in range(5)]
+    pieces = list(CountAutomaton.unions(parts, 1000))
+    assert len(pieces) > 10 and max(len(piece.paths) for piece in pieces) < 2000
+    spelled = [(tuple(piece.words[i] for i in path), weight) for piece in pieces for path, weight in zip(piece.paths, piece.weights)]
+    whole = CountAutomaton.union(parts)
+    assert spelled == [(tuple(whole.words[i] for i in path), weight) for path, weight in zip(whole.paths, whole.weights)]
+
+
 def test_document_scores(spark, docs):
     held = F.pmod("doc_id", F.lit(4)) == 1
     rows = [(r.doc_id, r.text) for r in docs.collect()]
