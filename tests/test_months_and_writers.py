@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketlens import jobs
 from basketlens.plans import revisions, shares
 from basketlens.sources.tables import read_line_revisions
+from basketlens.sources import versions
 from basketlens.sources.versions import TableChanged, latest_version, read_current, replace_table
 
 
@@ -50,6 +51,12 @@ def test_two_writers_at_once_write_two_versions(spark, tmp_path):
     assert latest_version(spark, table) == 4 and read_current(spark, table).count() in written
 
 
+def test_only_one_of_many_writers_gets_a_version(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        for version in range(1, 41):
+            assert sum(pool.map(lambda _: versions._claimed(spark, str(tmp_path), version), range(8))) == 1
+
+
 def test_a_change_made_meanwhile_is_not_undone(spark, tmp_path):
     table = str(tmp_path / "table")
     replace_table(spark.range(3), table)
