@@ -201,6 +201,19 @@ def test_every_place_is_in_one_window_and_sees_only_what_is_before_it():
     assert np.allclose(model.log_chances(later, classes)[:, :-1], before[:, :-1], atol=1e-5)
 
 
+def test_a_class_is_chosen_in_two_short_steps_and_all_chances_sum_to_one():
+    rng = np.random.default_rng(6)
+    for classes, longest in ((256, 16), (7, 3), (1, 1)):
+        model = AttentionModel.new(12, classes, width=3, hidden=6, context=2, step=3)
+        inputs = rng.integers(1, 12, (5, 5))
+        chances = [np.exp(model.log_chances(inputs, np.full((5, 3), c))) for c in range(classes)]
+        assert np.allclose(sum(chances), 1, atol=1e-5)
+        _, wanted, parts = model._by_group(np.arange(classes))
+        tables = model._tables()
+        _, steps = model._choices(np.ones((classes, 7), np.float32), wanted, parts, tables[-1])
+        assert max(scores.shape[1] for scores, *_ in steps) == longest
+
+
 def test_slopes_of_the_attention_model():
     rng = np.random.default_rng(4)
     model = AttentionModel.new(12, 5, width=3, hidden=6, context=2, step=3)
