@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from basketlens.plans import customers, preferences, profile360, shares
+from basketlens.plans import activity, customers, preferences, profile360, scores, shares
 from basketlens.plans.activity import Activity
 from basketlens.sources.tables import ORDER_LINES_SCHEMA
 
@@ -54,3 +54,17 @@ def test_profile_shuffles_no_orders_again(spark):
     for part in (preferences.base_region(marked), preferences.base_country(marked), customers.order_counts(marked)):
         assert "order_id" not in part._jdf.queryExecution().executedPlan().toString()
     assert marked.where(F.col("first") == 1).count() == marked.select("customer_id", "order_id").distinct().count()
+
+
+def test_products_of_a_customer_are_counted_before_the_shuffle(spark):
+    """Only the lines of the largest customers are grouped by product again."""
+    raw = _lines(spark)
+    customer = F.when(F.col("row_id") % 50 == 0, F.lit(None)).otherwise(F.col("customer_id"))
+    raw = raw.withColumns({"customer_id": customer, "quantity": F.col("row_id").cast("int") % 3 - 1, "product_name": F.nullif("product_name", F.lit("Ink"))})
+    marked, plain = Activity.marked_lines(raw, "products"), raw.distinct()
+    assert marked.orders.where("product_names IS NOT NULL").count() == marked.orders.where("NOT dealt").select("customer_id").distinct().count() > 0
+    found, expected = (sorted(map(str, scores.customer_profitability(rows).collect())) for rows in (marked.orders, plain))
+    assert found == expected
+    as_of = dt.date(2024, 2, 1)
+    found, expected = (sorted(map(str, rows.collect())) for rows in (activity.basic_metrics(marked, as_of), customers.customer_basic_metrics(plain, as_of)))
+    assert found == expected
