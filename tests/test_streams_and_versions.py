@@ -129,3 +129,19 @@ def test_refresh_takes_corrected_lines_out_and_adds_them_anew(spark, tmp_path):
     assert len(want) == 5
     # The last refresh had one deleted line to look at.
     assert spark.read.parquet(f"{state}/changed_lines").count() == 1
+
+
+def test_refresh_shuffles_changed_lines_once(spark):
+    lines = frame(spark, [line(i, i % 5, f"O{i}", D(2024, 1, 3), loaded_at=T0) for i in range(20)])
+    feed = spark.createDataFrame([(i, i, T0, "delete", *[None] * 6) for i in range(3)], LINE_REVISIONS_SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changed = refresh._with_corrections(refresh._lines_of(lines, feed), now=feed, before=feed.limit(0))
+        shuffles = [row for row in changed._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in row]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len([row for row in shuffles if "REPARTITION_BY_COL" in row]) == 1
+    # The others shuffle row ids and summaries of revisions.
+    assert len(shuffles) <= 4
+    assert changed.count() == 3
