Customer totals stream: read only the columns that are summed

Symptom: stream_customer_totals reads, shuffles, sorts and caches all 22 columns of every line, though its totals need seven of them.
Evidence: Spark hands a micro-batch over as plain rows, so no later step can drop columns from its scan; on 0.2 million lines the query shuffled 59 MB and took 26.4 CPU seconds.
Fix: The stream is cut to the summed columns and the two that tell copies before it is split into micro-batches.
Effect: at 1 GB of input CPU 1492 -> 1628 s, shuffle 6.28 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 14.10 -> 10.33 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 7597 -> 5020 s, shuffle 54.07 -> 23.17 GB, spill 0.00 -> 0.00 GB, read 84.98 -> 62.35 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 1676 -> 1097 s, shuffle 6.28 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 10.31 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 319 MB.

@@ -191,8 +191,11 @@ def start_customer_totals(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Running per-customer totals: each micro-batch adds its per-(customer, order)
-    partial sums; late lines count in full."""
-    lines = read_line_stream(spark, landing, max_files_per_trigger)
+    partial sums; late lines count in full. A micro-batch reads whatever columns its stream
+    has, so the stream is cut to those that are summed or tell copies."""
+    lines = read_line_stream(spark, landing, max_files_per_trigger).select(
+        "row_id", "loaded_at", "customer_id", "order_id", "order_date", "sales", "profit"
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("customer_id", "order_id").agg(

@@ -51,6 +51,19 @@ def test_late_files_and_old_copies_are_counted_once(spark, tmp_path):
     assert streams.daily_sales(spark, str(tmp_path / "daily")).agg(F.sum("lines")).first()[0] == 7
 
 
+def test_totals_read_only_the_columns_that_they_sum(spark, tmp_path, capsys):
+    landing = str(tmp_path / "landing")
+    twice = [line(1, 7, "A", D(2024, 3, 1), loaded_at=T0), line(1, 7, "A", D(2024, 3, 1), loaded_at=None)] * 2
+    _landed(spark, landing, "a", [*twice, line(2, None, None, None, loaded_at=T0)])
+    run = streams.start_customer_totals(spark, f"{landing}/*", str(tmp_path / "totals"), str(tmp_path / "c"))
+    run.awaitTermination()
+    run.explain()
+    plan = capsys.readouterr().out
+    assert "customer_id" in plan and "product_name" not in plan
+    totals = streams.customer_totals(spark, str(tmp_path / "totals")).collect()
+    assert {r["customer_id"]: (r["lines"], r["orders"], int(r["revenue"])) for r in totals} == {7: (2, 1, 20), None: (1, 1, 10)}
+
+
 def test_replayed_batch_accepts_its_lines_again(spark, tmp_path):
     accepted = str(tmp_path / "accepted")
     seen = []
