@@ -68,3 +68,18 @@ def test_products_of_a_customer_are_counted_before_the_shuffle(spark):
     as_of = dt.date(2024, 2, 1)
     found, expected = (sorted(map(str, rows.collect())) for rows in (activity.basic_metrics(marked, as_of), customers.customer_basic_metrics(plain, as_of)))
     assert found == expected
+
+
+def test_large_customers_are_found_in_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    customers_of = [1] * 150 + [None] * 120 + list(range(2, 32))
+    rows = spark.sparkContext.parallelize([(c, f"O{i}") for i, c in enumerate(customers_of)], 3).map(seen)
+    dealt = activity._spread(spark.createDataFrame(rows, "customer_id long, order_id string"))
+    assert read.value == 300
+    found = {r["customer_id"]: r["own"] for r in dealt.groupBy("customer_id").agg(F.min("_deal").alias("own")).collect()}
+    assert found[None] >= 0 and found[1] >= 0 and {found[c] for c in range(2, 32)} == {-1}
